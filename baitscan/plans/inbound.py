@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +33,10 @@ def _deliveries(spark: SparkSession, data_dir: str, with_html: bool = False) ->
 
 
 def _distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cols = [c for c in columns if c != "mail_id"]
-    return first_copies(df, key="mail_id", order="ingested_at", columns=list(cols) + ["ingested_at"]).drop(
-        *([] if "ingested_at" in columns else ["ingested_at"])
-    )
+    """One row per mail_id (earliest ingested_at) with ``columns``."""
+    cols = [c for c in columns if c not in ("mail_id", "ingested_at")] + ["ingested_at"]
+    out = first_copies(df, key="mail_id", order="ingested_at", columns=cols)
+    return out if "ingested_at" in columns else out.drop("ingested_at")
 
 
 def messages(spark: SparkSession, data_dir: str, columns: Sequence[str], with_html: bool = False) -> DataFrame:
@@ -204,6 +205,41 @@ def scan_inbound_mail(spark: SparkSession, data_dir: str, output_path: str | Non
     return spark.read.parquet(out)
 
 
+def merge_into_messages(spark: SparkSession, spool: DataFrame, table_path: str) -> DataFrame:
+    """Parse ``spool`` and add its messages to the table at ``table_path``, keyed by mail_id.
+
+    Within the run each mail_id keeps its earliest-ingested delivery; a mail_id
+    already in the table is left as it is, so re-running over the same or a
+    longer prefix of the spool (which lands in ingested_at order) adds only new
+    messages.  Every parsed message must have a sender and a body.
+    """
+    parsed = parsed_deliveries(spool)
+    ok = F.assert_true(F.col("sender").isNotNull() & F.col("body_text").isNotNull(), "message without sender or body")
+    parsed = parsed.filter(ok.isNull())
+    fresh = _distinct(parsed, MESSAGE_COLUMNS + ("ingested_at",))
+    try:
+        known = spark.read.parquet(table_path).select("mail_id")
+    except AnalysisException:
+        known = None
+    if known is not None:
+        fresh = fresh.join(known, "mail_id", "left_anti")
+    fresh.sortWithinPartitions("mail_id").write.mode("append").parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
+MESSAGE_COLUMNS = (
+    "mail_id", "mailbox", "received_at", "sender", "reply_to", "return_path", "subject", "date",
+    "body_text", "links", "attachments",
+)
+
+
+def ingest_inbound_messages(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the spool's messages into the messages table (one row per mail_id) and return it."""
+    table_path = table_path or f"{job_folder(spark, 'inbound_messages')}/table"
+    merged = merge_into_messages(spark, read_spool(spark, spool_path(data_dir)), table_path)
+    return merged.select(*MESSAGE_COLUMNS)
+
+
 # --- reports -------------------------------------------------------------------------
 
 
