@@ -56,15 +56,30 @@ def vocabulary(train: DataFrame, text: str = "text", size: int = config.VOCABULA
     return indexed.select("term", "term_index", "total_count", "doc_freq", idf.alias("idf"))
 
 
+VOCABULARY_SCHEMA = "term string, term_index int, total_count bigint, doc_freq bigint, idf double"
+
+
 @dataclass
 class Vocabulary:
-    terms: list[str]
-    idf: list[float]
+    """The fitted vocabulary on the driver: at most ``VOCABULARY_SIZE`` rows."""
+
+    rows: list[tuple]
 
     @classmethod
     def collect(cls, vocab: DataFrame) -> Vocabulary:
-        rows = vocab.select("term", "term_index", "idf").orderBy("term_index").collect()
-        return cls([r.term for r in rows], [float(r.idf) for r in rows])
+        got = vocab.select("term", "term_index", "total_count", "doc_freq", "idf").orderBy("term_index").collect()
+        return cls([tuple(r) for r in got])
+
+    @property
+    def terms(self) -> list[str]:
+        return [r[0] for r in self.rows]
+
+    @property
+    def idf(self) -> list[float]:
+        return [float(r[4]) for r in self.rows]
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(self.rows, VOCABULARY_SCHEMA)
 
 
 def featurizer(vocab: Vocabulary, tokens_col: str = "_tokens", output: str = "features") -> list:
@@ -99,8 +114,7 @@ def fit_classifier(
     tol: float = 1e-10,
 ) -> tuple[PipelineModel, DataFrame]:
     """Fit vocabulary, TF-IDF and logistic regression on ``train``; returns (model, vocabulary table)."""
-    vocab_df = vocabulary(train, text)
-    vocab = Vocabulary.collect(vocab_df)
+    vocab = Vocabulary.collect(vocabulary(train, text))
     n_train = train.count()
     lr = LogisticRegression(
         featuresCol="features",
@@ -116,7 +130,7 @@ def fit_classifier(
     pipeline = Pipeline(stages=[*featurizer(vocab), lr])
     prepared = with_tokens(train, text).withColumn("_label", F.col(label).cast("double"))
     model = pipeline.fit(prepared)
-    return model, vocab_df
+    return model, vocab.to_frame(spark)
 
 
 def predict(model: PipelineModel, df: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
@@ -137,7 +151,7 @@ def coefficients(spark: SparkSession, model: PipelineModel, vocab_df: DataFrame)
     """One row per vocabulary term with its coefficient, plus a null-term row with the intercept."""
     lr = model.stages[-1]
     weights = lr.coefficients.toArray().tolist()
-    terms = Vocabulary.collect(vocab_df).terms
+    terms = [r.term for r in vocab_df.orderBy("term_index").select("term").collect()]
     rows = [(t, float(w)) for t, w in zip(terms, weights)] + [(None, float(lr.intercept))]
     return spark.createDataFrame(rows, "term string, coefficient double")
 

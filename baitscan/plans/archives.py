@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from baitscan.operators.scan import scan_messages, with_body_and_links
 from baitscan.session import job_folder
-from baitscan.sources.mime import parse_mail
+from baitscan.sources.mime import parse_mail, spread_for_parsing
 
 MESSAGE_COLUMNS = (
     "sender", "reply_to", "return_path", "subject", "date", "body_text", "links", "attachments",
@@ -68,7 +68,7 @@ def mbox_messages(archives: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 
 def eml_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_files(_table(spark, data_dir, "eml_files"))
+    return parse_files(spread_for_parsing(_table(spark, data_dir, "eml_files").select("path", "content")))
 
 
 def scan_eml_archive(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from baitscan.operators.dedupe import first_copies
 from baitscan.operators.scan import with_body_and_links
-from baitscan.sources.mime import parse_mail
+from baitscan.sources.mime import parse_mail, spread_for_parsing
 
 SPOOL_COLUMNS = ("mail_id", "mailbox", "received_at", "ingested_at", "raw")
 
@@ -31,7 +31,7 @@ def parsed_deliveries(spool: DataFrame, with_html: bool = False) -> DataFrame:
     Parsing before deduplication keeps raw bytes out of the shuffle: the
     dedupe aggregate then moves only the parsed (or scored) columns a job needs.
     """
-    parsed = parse_mail(spool, "raw", with_html=with_html)
+    parsed = parse_mail(spread_for_parsing(spool), "raw", with_html=with_html)
     return with_body_and_links(parsed)
 
 

@@ -44,6 +44,7 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HEADER_FIELDS = ("reply_to", "return_path", "subject", "date")
+_RENDER = email_policy.default
 _HEADER_NAMES = {
     "sender": "From",
     "reply_to": "Reply-To",
@@ -72,18 +73,21 @@ def _decode(payload: bytes | None) -> str:
 
 
 def _header(msg, name: str, default):
-    """First header ``name`` as the default policy renders it."""
-    try:
-        value = msg.get(name)
-    except Exception:
-        value = None
-        for key, raw in msg.raw_items():
-            if key.lower() == name.lower():
-                value = raw
-                break
-    if value is None:
-        return default
-    return str(value)
+    """First header ``name`` as the default policy renders it.
+
+    Messages are parsed with the lightweight compat32 policy, which stores
+    header values unmodified; rendering the one value asked for through the
+    default policy gives the same string the default policy's ``get`` returns,
+    without building header objects for every header of every part.
+    """
+    wanted = name.lower()
+    for key, raw in msg.raw_items():
+        if key.lower() == wanted:
+            try:
+                return str(_RENDER.header_fetch_parse(key, raw))
+            except Exception:
+                return str(raw)
+    return default
 
 
 def _payload(part) -> bytes | None:
@@ -114,6 +118,7 @@ def _attachments(msg) -> list[dict]:
         if "attachment" not in disposition:
             continue
         try:
+            part.policy = _RENDER
             filename = part.get_filename()
         except Exception:
             filename = None
@@ -148,7 +153,7 @@ def parse_message(raw: bytes | None, with_html: bool = False) -> dict:
     if not raw:
         return _blank(with_html)
     try:
-        msg = message_from_bytes(raw, policy=email_policy.default)
+        msg = message_from_bytes(raw, policy=email_policy.compat32)
         if not msg.keys() and msg.get_unixfrom() is None:
             return _blank(with_html)
         row = {field: _header(msg, name, None) for field, name in _HEADER_NAMES.items()}
@@ -191,6 +196,22 @@ def _arrow_type(field: T.StructField) -> pa.DataType:
     return pa.list_(pa.string())
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan gives fewer partitions.
+
+    Parsing is the costly step, and a table stored as a few large row groups
+    would otherwise be parsed by a few tasks.  When the input already has at
+    least one partition per core (any large table), nothing changes and no
+    shuffle is added.  Streaming inputs are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def parse_mail(df: DataFrame, raw_col: str = "raw", with_html: bool = False) -> DataFrame:
     """Add the parsed message fields to ``df``, dropping ``raw_col``.
 
