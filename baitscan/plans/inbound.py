@@ -403,3 +403,10 @@ def approx_top_link_hosts(spark: SparkSession, data_dir: str, share: float = 0.0
     return hosts.filter(F.col("n") >= total * (share * 0.95)).select(
         "host", F.col("n").cast("double").alias("est_links")
     )
+
+
+# The spool's first copies stated in DuckDB SQL (view inbound_mail), for checking dedupe_inbound_mail.
+FIRST_COPIES_SQL = """
+SELECT mail_id, arg_min(mailbox, ingested_at) AS mailbox, arg_min(received_at, ingested_at) AS received_at,
+  min(ingested_at) AS ingested_at, arg_min(raw, ingested_at) AS raw, count(*)::BIGINT AS n_copies
+FROM inbound_mail GROUP BY mail_id"""

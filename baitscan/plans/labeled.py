@@ -238,3 +238,131 @@ def train_baseline_classifier(spark: SparkSession, data_dir: str, output_dir: st
         n_train.cast("bigint").alias("n_train"), F.col("support").alias("n_test"), "precision", "recall", "f1"
     )
 
+
+
+# --- the same rules stated in DuckDB SQL, for checking the jobs above ----------------------
+#
+# Views are named after the tables.  These statements spell the keyword rules
+# out with the same lexicons, one CASE or list_filter per lexicon.
+
+_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_LINK = r"https?://[^\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}<>" + '"' + r"{}|\\^`\[\]]+"
+
+
+def _sql_list(terms) -> str:
+    return "[" + ", ".join("'" + t.replace("'", "''") + "'" for t in terms) + "]"
+
+
+def _sql_any(expr: str, terms) -> str:
+    return "(" + " OR ".join(f"contains({expr}, '{t}')" for t in dict.fromkeys(terms)) + ")"
+
+
+def _rules_scores_sql(with_links: bool) -> str:
+    from baitscan import config as K
+
+    identity = " ".join(f"WHEN contains(t, '{p}') THEN '{p.title()}'" for p in K.IDENTITY_PHRASES)
+    position = ", ".join(f"nullif(instr(t, '{k}'), 0)" for k in K.ACTION_TERMS)
+    links = f"regexp_extract_all(text, '{_LINK}', 0)" if with_links else "[]::VARCHAR[]"
+    w = K.DEFAULT_WEIGHTS
+    return f"""
+WITH lifted AS (
+  SELECT sample_id, label, subtype, ' ' || lower(text) AS t, {links} AS links
+  FROM labeled_mail WHERE dataset = 'test'
+), intent AS (
+  SELECT *,
+    CASE {identity} END AS claimed_identity,
+    coalesce({position}) AS p,
+    list_filter({_sql_list(K.URGENCY_TERMS)}, lambda k: contains(t, k)) AS urgency_signals,
+    list_filter({_sql_list(K.AUTHORITY_TERMS)}, lambda k: contains(t, k)) AS authority_signals
+  FROM lifted
+), action AS (
+  SELECT *, CASE WHEN p IS NOT NULL THEN regexp_replace(
+      substring(t, greatest(1, p - 20), p + 50 - greatest(1, p - 20)), '^{_WS}+|{_WS}+$', '', 'g') END AS requested_action
+  FROM intent
+), fired AS (
+  SELECT sample_id, label, subtype,
+    coalesce({_sql_any('lower(claimed_identity)', K.IDENTITY_MISMATCH_TERMS)}, false) AS f1,
+    len(list_filter(urgency_signals, lambda s: {_sql_any('lower(s)', K.URGENCY_HIGH_TERMS)})) > 0 AS f2,
+    len(list_filter(authority_signals, lambda s: {_sql_any('lower(s)', K.AUTHORITY_SPOOF_TERMS)})) > 0 AS f3,
+    len(list_filter(links, lambda s: {_sql_any('lower(s)', K.PAYLOAD_LINK_TERMS)})) > 0 AS f4,
+    coalesce({_sql_any('lower(requested_action)', K.ACTION_REQUEST_TERMS)}, false) AS f5
+  FROM action
+), scored AS (
+  SELECT sample_id, label, subtype,
+    least(100, {w['claimed_identity_mismatch']} * f1::INTEGER + {w['urgency_high']} * f2::INTEGER
+      + {w['authority_spoof']} * f3::INTEGER + {w['payload_links']} * f4::INTEGER
+      + {w['action_request']} * f5::INTEGER)::INTEGER AS total_score
+  FROM fired
+), judged AS (
+  SELECT *, total_score / 100.0 AS probability, CASE WHEN total_score / 100.0 > 0.5 THEN 1 ELSE 0 END AS predicted
+  FROM scored
+)"""
+
+
+def _metrics_sql(source: str, group: str = "") -> str:
+    key = f"{group}, " if group else ""
+    return f"""
+SELECT {key}
+  coalesce(tp::DOUBLE / nullif(tp + fp, 0), 0.0) AS precision,
+  coalesce(tp::DOUBLE / nullif(tp + fn, 0), 0.0) AS recall,
+  coalesce(2.0 * tp / nullif(2 * tp + fp + fn, 0), 0.0) AS f1,
+  support, tp, fp, fn, tn
+FROM (
+  SELECT {key}count(*)::BIGINT AS support,
+    count_if(label = 1 AND predicted = 1)::BIGINT AS tp, count_if(label <> 1 AND predicted = 1)::BIGINT AS fp,
+    count_if(label = 1 AND predicted <> 1)::BIGINT AS fn, count_if(label <> 1 AND predicted <> 1)::BIGINT AS tn,
+    min(label) AS lo, max(label) AS hi
+  FROM {source} {"WHERE " + group + " IS NOT NULL GROUP BY " + group if group else ""}
+) c {"WHERE lo <> hi" if group else ""}"""
+
+
+RULES_TEST_SCORES_SQL = _rules_scores_sql(False) + "\nSELECT sample_id, total_score, probability, predicted FROM judged"
+RULES_TEST_SCORES_WITH_LINKS_SQL = (
+    _rules_scores_sql(True) + "\nSELECT sample_id, total_score, probability, predicted FROM judged"
+)
+RULES_TEST_METRICS_SQL = _rules_scores_sql(False) + _metrics_sql("judged")
+RULES_SUBTYPE_METRICS_SQL = (
+    _rules_scores_sql(False)
+    + "\nSELECT subtype, precision, recall, f1, support FROM ("
+    + _metrics_sql("judged", "subtype")
+    + ")"
+)
+RULES_THRESHOLD_SWEEP_SQL = _rules_scores_sql(False) + """
+, cuts AS (SELECT unnest(range(0, 100, 10))::INTEGER AS threshold)
+SELECT threshold, n_positive,
+  coalesce(tp::DOUBLE / nullif(tp + fp, 0), 0.0) AS precision,
+  coalesce(tp::DOUBLE / nullif(tp + fn, 0), 0.0) AS recall,
+  coalesce(2.0 * tp / nullif(2 * tp + fp + fn, 0), 0.0) AS f1
+FROM (
+  SELECT threshold,
+    count(j.sample_id) FILTER (WHERE j.total_score > threshold)::BIGINT AS n_positive,
+    count(j.sample_id) FILTER (WHERE j.total_score > threshold AND j.label = 1) AS tp,
+    count(j.sample_id) FILTER (WHERE j.total_score > threshold AND j.label <> 1) AS fp,
+    count(j.sample_id) FILTER (WHERE j.total_score <= threshold AND j.label = 1) AS fn
+  FROM cuts LEFT JOIN judged j ON true
+  GROUP BY threshold
+)"""
+RULES_SCORE_HISTOGRAM_SQL = (
+    _rules_scores_sql(False) + "\nSELECT label, total_score, count(*)::BIGINT AS n_rows FROM judged GROUP BY ALL"
+)
+
+LIFTED_TEXTS_SQL = """
+SELECT sample_id, 'unknown@example.com' AS sender, NULL::VARCHAR AS reply_to, NULL::VARCHAR AS return_path,
+  '' AS subject, NULL::VARCHAR AS date, text AS body_text, []::VARCHAR[] AS links,
+  []::STRUCT(filename VARCHAR, mime_type VARCHAR)[] AS attachments
+FROM labeled_mail"""
+
+TRAINING_VOCABULARY_SQL = r"""
+WITH docs AS (
+  SELECT row_number() OVER () AS d, regexp_extract_all(lower(text), '[\p{L}\p{N}_]{2,}', 0) AS toks
+  FROM labeled_mail WHERE dataset = 'train'
+), tok AS (
+  SELECT d, unnest(toks) AS term FROM docs
+), stats AS (
+  SELECT term, count(*)::BIGINT AS total_count, count(DISTINCT d)::BIGINT AS doc_freq FROM tok GROUP BY term
+), top AS (
+  SELECT * FROM stats ORDER BY total_count DESC, term LIMIT 1000
+)
+SELECT term, (row_number() OVER (ORDER BY term) - 1)::INTEGER AS term_index, total_count, doc_freq,
+  ln((1.0 + (SELECT count(*) FROM docs)) / (1.0 + doc_freq)) + 1 AS idf
+FROM top"""

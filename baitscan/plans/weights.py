@@ -34,3 +34,16 @@ def rescore_with_weight_profiles(spark: SparkSession, data_dir: str) -> DataFram
     with_pattern = df.withColumn("pattern", W.pattern_bits(flags))
     msgs = inbound._distinct(with_pattern, ["mail_id", "pattern"])
     return W.rescore(msgs, patterns, n_patterns)
+
+
+# The weight-profile check stated in DuckDB SQL (view risk_weights), for checking validate_weight_profiles.
+PROFILE_CHECK_SQL = """
+SELECT profile, len(missing) = 0 AND len(repeated) = 0 AND len(null_weight) = 0 AS valid,
+  missing, repeated, null_weight
+FROM (
+  SELECT profile,
+    list_filter([CASE WHEN c0 = 0 THEN 'claimed_identity_mismatch' END, CASE WHEN c1 = 0 THEN 'urgency_high' END, CASE WHEN c2 = 0 THEN 'authority_spoof' END, CASE WHEN c3 = 0 THEN 'payload_links' END, CASE WHEN c4 = 0 THEN 'action_request' END], lambda x: x IS NOT NULL) AS missing,
+    list_filter([CASE WHEN c0 > 1 THEN 'claimed_identity_mismatch' END, CASE WHEN c1 > 1 THEN 'urgency_high' END, CASE WHEN c2 > 1 THEN 'authority_spoof' END, CASE WHEN c3 > 1 THEN 'payload_links' END, CASE WHEN c4 > 1 THEN 'action_request' END], lambda x: x IS NOT NULL) AS repeated,
+    list_filter([CASE WHEN z0 > 0 THEN 'claimed_identity_mismatch' END, CASE WHEN z1 > 0 THEN 'urgency_high' END, CASE WHEN z2 > 0 THEN 'authority_spoof' END, CASE WHEN z3 > 0 THEN 'payload_links' END, CASE WHEN z4 > 0 THEN 'action_request' END], lambda x: x IS NOT NULL) AS null_weight
+  FROM (SELECT profile, count_if(factor = 'claimed_identity_mismatch') AS c0, count_if(factor = 'claimed_identity_mismatch' AND weight IS NULL) AS z0, count_if(factor = 'urgency_high') AS c1, count_if(factor = 'urgency_high' AND weight IS NULL) AS z1, count_if(factor = 'authority_spoof') AS c2, count_if(factor = 'authority_spoof' AND weight IS NULL) AS z2, count_if(factor = 'payload_links') AS c3, count_if(factor = 'payload_links' AND weight IS NULL) AS z3, count_if(factor = 'action_request') AS c4, count_if(factor = 'action_request' AND weight IS NULL) AS z4 FROM risk_weights GROUP BY profile)
+)"""
