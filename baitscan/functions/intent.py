@@ -41,9 +41,14 @@ def _col(c: Column | str) -> Column:
 
 
 def terms_found(text: Column | str, terms: Sequence[str]) -> Column:
-    """Terms of ``terms`` that occur in ``text``, once each, in lexicon order."""
+    """Terms of ``terms`` that occur in ``text``, once each, in lexicon order.
+
+    Built as a concatenation of one- or zero-element arrays rather than a
+    filtered array, so the expression has no lambda and stays in generated code.
+    """
     t = _col(text)
-    return F.array_compact(F.array(*[F.when(t.contains(term), F.lit(term)) for term in terms]))
+    none = F.array().cast("array<string>")
+    return F.concat(*[F.when(t.contains(term), F.array(F.lit(term))).otherwise(none) for term in terms])
 
 
 def urgency_signals(text: Column | str) -> Column:

@@ -28,8 +28,14 @@ SCORED_COLUMNS = (
 )
 
 
-def _deliveries(spark: SparkSession, data_dir: str, with_html: bool = False) -> DataFrame:
-    return parsed_deliveries(read_spool(spark, spool_path(data_dir)), with_html=with_html)
+def _deliveries(
+    spark: SparkSession, data_dir: str, with_html: bool = False, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Parsed deliveries; only the spool columns in ``columns`` are read and carried past the parse."""
+    spool = read_spool(spark, spool_path(data_dir))
+    if columns is not None:
+        spool = spool.select(*[c for c in spool.columns if c in ("mail_id", "ingested_at", "raw") or c in columns])
+    return parsed_deliveries(spool, with_html=with_html)
 
 
 def _distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -41,12 +47,12 @@ def _distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def messages(spark: SparkSession, data_dir: str, columns: Sequence[str], with_html: bool = False) -> DataFrame:
     """Distinct parsed messages with the requested columns."""
-    return _distinct(_deliveries(spark, data_dir, with_html), columns)
+    return _distinct(_deliveries(spark, data_dir, with_html, columns), columns)
 
 
 def intents(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("mail_id", "intent")) -> DataFrame:
     """Distinct messages with their keyword intent."""
-    return _distinct(with_heuristic_intent(_deliveries(spark, data_dir)), columns)
+    return _distinct(with_heuristic_intent(_deliveries(spark, data_dir, columns=columns)), columns)
 
 
 def scored(
@@ -56,7 +62,7 @@ def scored(
     keep_flags: bool = False,
 ) -> DataFrame:
     """Distinct messages scored with the keyword intent and default weights."""
-    df = with_score(with_heuristic_intent(_deliveries(spark, data_dir)), keep_flags=keep_flags)
+    df = with_score(with_heuristic_intent(_deliveries(spark, data_dir, columns=columns)), keep_flags=keep_flags)
     return _distinct(df, columns)
 
 
