@@ -68,3 +68,16 @@ def test_fit_is_the_regularised_minimum(spark, sf001):
     # so |w - w*| <= |gradient|
     assert np.abs(w + x.T @ (p - y)).max() < 1e-4
     assert abs(np.sum(p - y)) < 1e-3
+
+
+def test_evaluation_falls_back_to_a_seeded_sample(spark, sf001, tmp_path):
+    import pyarrow as pa
+
+    table = pq.read_table(f"{sf001}/labeled_mail.parquet")
+    table = table.set_column(table.schema.get_field_index("dataset"), "dataset",
+                             pa.array(["test"] * table.num_rows))
+    pq.write_table(table, f"{tmp_path}/labeled_mail.parquet")
+    row = labeled.evaluate_classifier(spark, str(tmp_path)).collect()[0]
+    assert row.fallback is True
+    assert row.support == table.num_rows - round(0.7 * table.num_rows)
+    assert 0.0 <= row.f1 <= 1.0

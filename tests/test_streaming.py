@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from baitscan.plans import inbound, model
 from baitscan.streaming import inbound as streams
