@@ -29,6 +29,7 @@ and no mbox envelope line) yields sender '' , null headers and an empty body.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 from email import message_from_bytes
@@ -45,6 +46,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HEADER_FIELDS = ("reply_to", "return_path", "subject", "date")
 _RENDER = email_policy.default
+_HEADER_CLASSES: dict = {}
+# The default policy joins a stored header value's lines before parsing it.
+_LINE_BREAKS = re.compile(r"\n|\r")
 _HEADER_NAMES = {
     "sender": "From",
     "reply_to": "Reply-To",
@@ -84,12 +88,20 @@ def _header(msg, name: str, default):
     for key, raw in msg.raw_items():
         if key.lower() == wanted:
             try:
-                return str(_RENDER.header_fetch_parse(key, raw))
+                return str(_header_class(key)(key, "".join(_LINE_BREAKS.split(raw))))
             except Exception:
                 return str(raw)
     return default
 
 
+def _header_class(name: str):
+    """The default policy's header class for ``name`` (built once per name, not per header)."""
+    cls = _HEADER_CLASSES.get(name)
+    if cls is None:
+        cls = _HEADER_CLASSES[name] = _RENDER.header_factory[name]
+    return cls
+
+
 def _payload(part) -> bytes | None:
     try:
         return part.get_payload(decode=True)
