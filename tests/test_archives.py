@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import pyarrow.parquet as pq
@@ -60,3 +61,19 @@ def test_eml_scan_one_row_per_path(spark, sf001, scratch):
         g = got[r["path"]]
         assert (g.sender, g.links, g.total_score, g.risk_level) == (m["sender"], m["links"], s, brute.level(s))
         assert [(a.filename, a.mime_type) for a in g.attachments] == m["attachments"]
+
+
+def test_folder_of_eml_files_reads_like_the_export_table(spark, sf0001, scratch):
+    from baitscan.plans.archives import parse_files
+    from baitscan.sources.files import read_mail_files
+
+    rows = pq.read_table(f"{sf0001}/eml_files.parquet").to_pylist()
+    for i, r in enumerate(rows):
+        folder = f"{scratch}/export/{i % 3}"
+        os.makedirs(folder, exist_ok=True)
+        with open(f"{folder}/m{i}.eml", "wb") as fh:
+            fh.write(r["content"])
+    files = read_mail_files(spark, f"{scratch}/export", glob="*.eml")
+    got = sorted((r.sender, r.subject, r.body_text) for r in parse_files(files).collect())
+    want = sorted((m["sender"], m["subject"], m["body_text"]) for m in (brute.parse(r["content"]) for r in rows))
+    assert got == want
