@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from baitscan import config
@@ -39,6 +39,9 @@ def with_factor_flags(df: DataFrame, intent: str = "intent", prefix: str = "") -
     return df.select("*", *[flags[name].alias(prefix + name) for name in config.FACTOR_NAMES])
 
 
+FLAG_COLUMNS = tuple(f"_fired_{n}" for n in config.FACTOR_NAMES)
+
+
 def with_score(
     df: DataFrame,
     intent: str = "intent",
@@ -46,28 +49,25 @@ def with_score(
     keep_flags: bool = False,
 ) -> DataFrame:
     """Add ``total_score``, ``risk_level`` and the five-entry ``factors`` breakdown."""
-    w = R.check_weights(weights or config.DEFAULT_WEIGHTS)
-    flag_cols = [f"_fired_{n}" for n in config.FACTOR_NAMES]
     flagged = with_factor_flags(df, intent, prefix="_fired_")
+    scored = score_from_flags(flagged, weights)
+    if keep_flags:
+        return scored.withColumnsRenamed(dict(zip(FLAG_COLUMNS, config.FACTOR_NAMES)))
+    return scored.drop(*FLAG_COLUMNS)
+
+
+def score_from_flags(df: DataFrame, weights: Mapping[str, int] | None = None) -> DataFrame:
+    """Score, level and breakdown from the ``_fired_<factor>`` flag columns (kept)."""
+    w = R.check_weights(weights or config.DEFAULT_WEIGHTS)
     weight_values = [w[n] for n in config.FACTOR_NAMES]
-    scored = flagged.withColumn(
+    scored = df.withColumn(
         "total_score",
-        R.capped_score([R.contribution(f, wt) for f, wt in zip(flag_cols, weight_values)]),
+        R.capped_score([R.contribution(f, wt) for f, wt in zip(FLAG_COLUMNS, weight_values)]),
     )
     scored = scored.withColumn("risk_level", R.risk_level("total_score"))
-    scored = scored.withColumn("factors", R.factor_breakdown(flag_cols, weight_values))
-    if keep_flags:
-        return scored.withColumnsRenamed({f: n for f, n in zip(flag_cols, config.FACTOR_NAMES)})
-    return scored.drop(*flag_cols)
+    return scored.withColumn("factors", R.factor_breakdown(list(FLAG_COLUMNS), weight_values))
 
 
 def scan_messages(df: DataFrame, weights: Mapping[str, int] | None = None) -> DataFrame:
     """Message table (with ``body_text`` and ``links``) -> intent, score, level, factors."""
     return with_score(with_heuristic_intent(df), weights=weights)
-
-
-def score_only(intent: Column, weights: Mapping[str, int] | None = None) -> Column:
-    """Capped score of an intent Column, for use inside a projection."""
-    w = R.check_weights(weights or config.DEFAULT_WEIGHTS)
-    flags = R.factor_flags(intent)
-    return R.capped_score([R.contribution(flags[n], w[n]) for n in config.FACTOR_NAMES])
