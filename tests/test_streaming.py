@@ -72,3 +72,18 @@ def test_spool_merge_over_growing_prefixes(spark, odd, tmp_path):
     once = inbound.messages(spark, odd, list(inbound.MESSAGE_COLUMNS))
     assert merged.count() == once.count()
     assert _rows(merged.select("mail_id", "sender", "body_text")) == _rows(once.select("mail_id", "sender", "body_text"))
+
+
+def test_jvm_dedupe_agrees_when_batches_hold_one_copy(spark, odd, tmp_path):
+    folder = str(tmp_path / "spool")
+    n = pq.read_metadata(f"{odd}/inbound_mail.parquet").num_rows
+    _land(odd, folder, 0, n, chunks=3)
+    cols = ["mail_id", "mailbox", "received_at", "ingested_at"]
+    results = []
+    for exact in (True, False):
+        frame = streams.first_arrivals(streams.spool_stream(spark, folder).select(*cols), exact_within_batch=exact)
+        q = (frame.select(*cols).writeStream.format("memory").queryName(f"firsts_{exact}")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        results.append(_rows(spark.table(f"firsts_{exact}")))
+    assert results[0] == results[1]
