@@ -58,7 +58,12 @@ def binary_metrics(
 def metrics_by_group(
     df: DataFrame, group: str, label: str = "label", predicted: str = "predicted"
 ) -> DataFrame:
-    """Per non-null ``group`` value that has both classes: metrics and support."""
+    """Per non-null ``group`` value that has both classes: metrics and support.
+
+    A table without the ``group`` column has no groups, so the result is empty.
+    """
+    if group not in df.columns:
+        df = df.withColumn(group, F.lit(None).cast("string"))
     y = F.col(label)
     counts = (
         df.filter(F.col(group).isNotNull())
