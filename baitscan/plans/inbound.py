@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baitscan import config
 from baitscan.functions import intent as I
 from baitscan.functions import text as X
+from baitscan.operators import reports as R
 from baitscan.operators.dedupe import first_copies
 from baitscan.operators.scan import with_heuristic_intent, with_score
 from baitscan.session import job_folder
@@ -246,169 +247,77 @@ def ingest_inbound_messages(spark: SparkSession, data_dir: str, table_path: str
     return merged.select(*MESSAGE_COLUMNS)
 
 
-# --- reports -------------------------------------------------------------------------
+# --- reports (the report logic lives in operators.reports) ---------------------------
 
 
 def risk_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per risk level and their share of all messages."""
-    counts = scored(spark, data_dir, ["mail_id", "risk_level"]).groupBy("risk_level").agg(
-        F.count(F.lit(1)).alias("n_messages")
-    )
-    total = counts.agg(F.sum("n_messages")).scalar()
-    return counts.select("risk_level", "n_messages", (F.col("n_messages") / total).alias("share"))
+    return R.risk_level_counts(scored(spark, data_dir, ["mail_id", "risk_level"]))
 
 
 def mailbox_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mailbox: messages, counts by level, mean and highest score."""
-    df = scored(spark, data_dir, ["mail_id", "mailbox", "total_score", "risk_level"])
-    lvl = F.col("risk_level")
-    return df.groupBy("mailbox").agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.count_if(lvl == "HIGH").alias("n_high"),
-        F.count_if(lvl == "MEDIUM").alias("n_medium"),
-        F.count_if(lvl == "LOW").alias("n_low"),
-        F.count_if(lvl == "MINIMAL").alias("n_minimal"),
-        F.avg("total_score").alias("mean_score"),
-        F.max("total_score").alias("max_score"),
-    )
-
-
-def utc_day(ts) -> "F.Column":
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
-
-
-def utc_hour(ts) -> "F.Column":
-    """Timestamp truncated to the UTC hour, whatever the session time zone."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+    return R.mailbox_risk_summary(scored(spark, data_dir, ["mail_id", "mailbox", "total_score", "risk_level"]))
 
 
 def daily_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per UTC receipt day and risk level."""
-    df = scored(spark, data_dir, ["mail_id", "received_at", "risk_level"])
-    return df.groupBy(utc_day(F.col("received_at")).alias("day"), "risk_level").agg(
-        F.count(F.lit(1)).alias("n_messages")
-    )
+    return R.daily_risk_counts(scored(spark, data_dir, ["mail_id", "received_at", "risk_level"]))
 
 
 def factor_trigger_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each risk factor fires, all five listed."""
-    df = scored(spark, data_dir, ["mail_id", *config.FACTOR_NAMES], keep_flags=True)
-    agg = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(F.col(n)).alias(n) for n in config.FACTOR_NAMES],
-    )
-    stacked = ", ".join(f"'{n}', `{n}`" for n in config.FACTOR_NAMES)
-    long = agg.selectExpr("n", f"stack({len(config.FACTOR_NAMES)}, {stacked}) as (factor, n_fired)")
-    return long.select(
-        "factor",
-        F.col("n_fired").cast("bigint"),
-        F.coalesce(F.try_divide(F.col("n_fired"), F.col("n")), F.lit(0.0)).cast("double").alias("rate"),
-    )
+    return R.factor_trigger_rates(scored(spark, data_dir, ["mail_id", *config.FACTOR_NAMES], keep_flags=True))
 
 
 def top_risky_per_mailbox(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The k highest-scoring messages of each mailbox (score desc, received asc, id asc).
-
-    The rank filter is planned as a window group limit, which keeps only the top
-    k per mailbox in each map task before the shuffle, so a mailbox holding a
-    large share of all mail sends at most k rows per task.
-    """
-    df = scored(spark, data_dir, ["mail_id", "mailbox", "received_at", "total_score", "risk_level"])
-    w = Window.partitionBy("mailbox").orderBy(F.desc("total_score"), F.asc("received_at"), F.asc("mail_id"))
-    return (
-        df.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= k)
-        .select("mailbox", F.col("rank").cast("int"), "mail_id", "total_score", "risk_level")
-    )
+    """The k highest-scoring messages of each mailbox, for review."""
+    cols = ["mail_id", "mailbox", "received_at", "total_score", "risk_level"]
+    return R.top_risky_per_mailbox(scored(spark, data_dir, cols), k)
 
 
 def link_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per linked host: link occurrences, messages and the highest score among them."""
-    df = scored(spark, data_dir, ["mail_id", "links", "total_score"])
-    per_message = (
-        df.select("mail_id", "total_score", F.explode("links").alias("url"))
-        .groupBy("mail_id", X.url_host("url").alias("host"))
-        .agg(F.count(F.lit(1)).alias("n"), F.max("total_score").alias("score"))
-    )
-    return per_message.groupBy("host").agg(
-        F.sum("n").alias("n_links"),
-        F.count(F.lit(1)).alias("n_messages"),
-        F.max("score").alias("max_score"),
-    )
+    return R.link_host_counts(scored(spark, data_dir, ["mail_id", "links", "total_score"]))
 
 
 def signal_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per urgency and authority keyword found."""
-    df = intents(spark, data_dir)
-    urgency = df.select(F.lit("urgency").alias("kind"), F.explode("intent.urgency_signals").alias("term"))
-    authority = df.select(F.lit("authority").alias("kind"), F.explode("intent.authority_signals").alias("term"))
-    return urgency.unionByName(authority).groupBy("kind", "term").agg(F.count(F.lit(1)).alias("n_messages"))
+    return R.signal_term_counts(intents(spark, data_dir))
 
 
 def sender_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per From header value: messages, HIGH messages and highest score."""
-    df = scored(spark, data_dir, ["mail_id", "sender", "total_score", "risk_level"])
-    return df.groupBy("sender").agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.count_if(F.col("risk_level") == "HIGH").alias("n_high"),
-        F.max("total_score").alias("max_score"),
-    )
+    return R.sender_risk_summary(scored(spark, data_dir, ["mail_id", "sender", "total_score", "risk_level"]))
 
 
 def attachment_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per attachment MIME type: attachments, messages and HIGH messages."""
-    df = scored(spark, data_dir, ["mail_id", "attachments", "risk_level"])
-    per_message = (
-        df.select("mail_id", "risk_level", F.explode("attachments.mime_type").alias("mime_type"))
-        .groupBy("mail_id", "mime_type")
-        .agg(F.count(F.lit(1)).alias("n"), F.max(F.col("risk_level") == "HIGH").alias("high"))
-    )
-    return per_message.groupBy("mime_type").agg(
-        F.sum("n").alias("n_attachments"),
-        F.count(F.lit(1)).alias("n_messages"),
-        F.count_if("high").alias("n_high_messages"),
-    )
-
-
-# --- sketches --------------------------------------------------------------------------
+    return R.attachment_type_counts(scored(spark, data_dir, ["mail_id", "attachments", "risk_level"]))
 
 
 def approx_distinct_senders_per_mailbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct senders per mailbox (1% standard error)."""
-    df = messages(spark, data_dir, ["mail_id", "mailbox", "sender"])
-    return df.groupBy("mailbox").agg(F.approx_count_distinct("sender", 0.01).cast("double").alias("est_senders"))
+    """Estimated number of distinct senders per mailbox."""
+    return R.approx_distinct_senders_per_mailbox(messages(spark, data_dir, ["mail_id", "mailbox", "sender"]))
 
 
 def approx_score_quantiles_per_mailbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median, 90th and 99th percentile score per mailbox from a mergeable quantile summary."""
-    df = scored(spark, data_dir, ["mail_id", "mailbox", "total_score"])
-    q = F.percentile_approx("total_score", [0.5, 0.9, 0.99], 10000)
-    return df.groupBy("mailbox").agg(q.alias("q")).select(
-        "mailbox",
-        F.col("q")[0].cast("int").alias("p50"),
-        F.col("q")[1].cast("int").alias("p90"),
-        F.col("q")[2].cast("int").alias("p99"),
-    )
+    """Estimated median, 90th and 99th percentile score per mailbox."""
+    return R.approx_score_quantiles_per_mailbox(scored(spark, data_dir, ["mail_id", "mailbox", "total_score"]))
 
 
 def approx_top_link_hosts(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Hosts holding at least ``share`` of all link occurrences, with their counts.
+    """Hosts holding at least ``share`` of all link occurrences."""
+    return R.approx_top_link_hosts(messages(spark, data_dir, ["mail_id", "links"]), share)
+
+
+def scored_messages_table(spark: SparkSession, table_path: str, weights=None) -> DataFrame:
+    """Score a stored messages table (one row per mail_id, as ``ingest_inbound_messages`` writes).
 
-    Host counts are combined map-side, so the shuffle carries one row per host
-    and task; the total is a scalar subquery over that already-reduced table.
-    Counts are exact, and the cut sits at 95% of ``share`` so that hosts at the
-    share are kept and hosts well below it are not.
+    Reports over a stored table skip parsing and deduplication entirely; the
+    scan is a narrow projection over the Parquet columns a report reads.
     """
-    df = messages(spark, data_dir, ["mail_id", "links"])
-    urls = df.select(F.explode("links").alias("url"))
-    hosts = urls.select(X.url_host("url").alias("host")).groupBy("host").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    total = hosts.agg(F.sum("n")).scalar()
-    return hosts.filter(F.col("n") >= total * (share * 0.95)).select(
-        "host", F.col("n").cast("double").alias("est_links")
-    )
+    return with_score(with_heuristic_intent(spark.read.parquet(table_path)), weights=weights, keep_flags=True)
 
 
 # The spool's first copies stated in DuckDB SQL (view inbound_mail), for checking dedupe_inbound_mail.

@@ -7,6 +7,7 @@ import os
 import pyarrow.parquet as pq
 
 from baitscan.plans import inbound, model
+from baitscan.operators.reports import utc_hour
 from baitscan.streaming import inbound as streams
 
 
@@ -54,7 +55,7 @@ def test_alerts_counts_and_model_stream(spark, odd, tmp_path):
     counts = streams.stream_windowed_risk_counts(spark, folder)
     from pyspark.sql import functions as F
 
-    batch_counts = scored.groupBy(inbound.utc_hour(F.col("received_at")).alias("w"), "risk_level").count()
+    batch_counts = scored.groupBy(utc_hour(F.col("received_at")).alias("w"), "risk_level").count()
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, batch_counts.collect()))
     assisted = streams.stream_model_assisted_scan(spark, folder)
     batch_assisted = model.assisted(spark, odd).select("mail_id", "intent_source", "total_score", "risk_level")
@@ -87,3 +88,19 @@ def test_jvm_dedupe_agrees_when_batches_hold_one_copy(spark, odd, tmp_path):
         q.awaitTermination()
         results.append(_rows(spark.table(f"firsts_{exact}")))
     assert results[0] == results[1]
+
+
+def test_reports_over_a_stored_messages_table_match_the_spool_jobs(spark, odd, tmp_path):
+    from baitscan.operators import reports
+
+    table = str(tmp_path / "messages")
+    inbound.ingest_inbound_messages(spark, odd, table)
+    stored = inbound.scored_messages_table(spark, table)
+    pairs = [
+        (reports.mailbox_risk_summary(stored), inbound.mailbox_risk_summary(spark, odd)),
+        (reports.link_host_counts(stored), inbound.link_host_counts(spark, odd)),
+        (reports.factor_trigger_rates(stored), inbound.factor_trigger_rates(spark, odd)),
+        (reports.attachment_type_counts(stored), inbound.attachment_type_counts(spark, odd)),
+    ]
+    for from_table, from_spool in pairs:
+        assert sorted(map(tuple, from_table.collect())) == sorted(map(tuple, from_spool.collect()))
