@@ -100,7 +100,7 @@ def ingest_eml_messages(
     stream = (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", "eml_files.parquet")
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", 1000)
         .parquet(source_dir)
     )
     query = (

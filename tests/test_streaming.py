@@ -82,7 +82,9 @@ def test_jvm_dedupe_agrees_when_batches_hold_one_copy(spark, odd, tmp_path):
     cols = ["mail_id", "mailbox", "received_at", "ingested_at"]
     results = []
     for exact in (True, False):
-        frame = streams.first_arrivals(streams.spool_stream(spark, folder).select(*cols), exact_within_batch=exact)
+        # one file per micro-batch, so copies never share a batch and both forms must agree
+        spool = streams.spool_stream(spark, folder, files_per_batch=1).select(*cols)
+        frame = streams.first_arrivals(spool, exact_within_batch=exact)
         q = (frame.select(*cols).writeStream.format("memory").queryName(f"firsts_{exact}")
              .trigger(availableNow=True).start())
         q.awaitTermination()
