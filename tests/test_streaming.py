@@ -82,7 +82,8 @@ def test_jvm_dedupe_agrees_when_batches_hold_one_copy(spark, odd, tmp_path):
     cols = ["mail_id", "mailbox", "received_at", "ingested_at"]
     results = []
     for exact in (True, False):
-        # one file per micro-batch, so copies never share a batch and both forms must agree
+        # one file per micro-batch, read by one task, so rows meet the dedupe in file order
+        # and both forms must agree
         spool = streams.spool_stream(spark, folder, files_per_batch=1).select(*cols)
         frame = streams.first_arrivals(spool, exact_within_batch=exact)
         q = (frame.select(*cols).writeStream.format("memory").queryName(f"firsts_{exact}")
@@ -106,3 +107,35 @@ def test_reports_over_a_stored_messages_table_match_the_spool_jobs(spark, odd, t
     ]
     for from_table, from_spool in pairs:
         assert sorted(map(tuple, from_table.collect())) == sorted(map(tuple, from_spool.collect()))
+
+
+def test_earliest_copy_wins_inside_one_micro_batch(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    folder = str(tmp_path / "spool")
+    os.makedirs(folder)
+    t0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
+
+    def spool(rows):
+        return pa.table({
+            "mail_id": pa.array([r[0] for r in rows], pa.int64()),
+            "mailbox": [r[1] for r in rows],
+            "received_at": pa.array([t0] * len(rows), pa.timestamp("us", tz="UTC")),
+            "ingested_at": pa.array([t0 + dt.timedelta(minutes=r[2]) for r in rows], pa.timestamp("us", tz="UTC")),
+            "raw": pa.array([b"Subject: x\n\nbody"] * len(rows), pa.binary()),
+        })
+
+    # made-up deliveries: message 7's later copy sits in the bigger file, its
+    # first copy in a small one; both files land in the same micro-batch
+    pq.write_table(spool([(7, "late@corp.example.com", 30)] + [(100 + i, "x@corp.example.com", i) for i in range(50)]),
+                   f"{folder}/inbound_mail-a.parquet")
+    pq.write_table(spool([(7, "first@corp.example.com", 5)]), f"{folder}/inbound_mail-b.parquet")
+    cols = ["mail_id", "mailbox", "ingested_at"]
+    out = streams.first_arrivals(streams.spool_stream(spark, folder).select(*cols))
+    q = out.writeStream.format("memory").queryName("earliest_in_batch").trigger(availableNow=True).start()
+    q.awaitTermination()
+    rows = {r.mail_id: r for r in spark.table("earliest_in_batch").collect()}
+    assert len(rows) == 51
+    assert rows[7].mailbox == "first@corp.example.com"
