@@ -77,3 +77,30 @@ def test_folder_of_eml_files_reads_like_the_export_table(spark, sf0001, scratch)
     got = sorted((r.sender, r.subject, r.body_text) for r in parse_files(files).collect())
     want = sorted((m["sender"], m["subject"], m["body_text"]) for m in (brute.parse(r["content"]) for r in rows))
     assert got == want
+
+
+def test_splittable_mbox_read_matches_the_whole_file_split(spark, odd, scratch):
+    from collections import Counter
+
+    from baitscan.sources.files import read_mbox_pieces_splittable
+
+    rows = pq.read_table(f"{odd}/mbox_archives.parquet").to_pylist()
+    expected = Counter()
+    for i, r in enumerate(rows):
+        path = f"{scratch}/mbox/{i}.mbox"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(r["content"])
+        for piece in _py_pieces(r["content"]):
+            expected[(f"{i}.mbox", piece)] += 1
+    # small splits force one archive to be read by several tasks
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got_rows = read_mbox_pieces_splittable(spark, f"{scratch}/mbox").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = Counter()
+    for r in got_rows:
+        got[(r.path.rsplit("/", 1)[1], bytes(r.content))] += r.copies
+    firsts = {k for k in expected if not k[1].startswith(b"From ")}
+    assert {k: v for k, v in got.items() if k not in firsts} == {k: v for k, v in expected.items() if k not in firsts}
