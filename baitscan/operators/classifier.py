@@ -156,5 +156,23 @@ def coefficients(spark: SparkSession, model: PipelineModel, vocab_df: DataFrame)
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
+def training_fingerprint(train: DataFrame, text: str = "text", label: str = "label") -> str:
+    """A short key for the content of a training set, independent of row order.
+
+    One small aggregate: the row count with an XOR and a modular sum of 64-bit
+    row hashes.  Any change to a text or a label changes the key.
+    """
+    h = F.xxhash64(F.col(text), F.col(label))
+    row = train.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(h).alias("x"),
+        F.sum(F.pmod(h, F.lit(2_147_483_647)).cast("decimal(38,0)")).alias("s"),
+    ).first()
+    return f"{row.n}-{(row.x or 0) & 0xFFFFFFFFFFFFFFFF:016x}-{int(row.s or 0):x}"
+
+
+FIT_SETTINGS = f"v{config.VOCABULARY_SIZE}-tol1e-10-it500"
+
+
 def sigmoid(x: float) -> float:
     return 1.0 / (1.0 + math.exp(-x))

@@ -17,7 +17,7 @@ from baitscan.operators import classifier as C
 from baitscan.operators import evaluation as E
 from baitscan.operators.sampling import seeded_sample, stratified_split as split_rows
 from baitscan.operators.scan import scan_messages
-from baitscan.session import job_folder
+from baitscan.session import checkpoint_root, job_folder
 from baitscan.sources.labeled import (
     labeled_path,
     read_labeled_csv as read_csv,
@@ -147,11 +147,27 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted(spark: SparkSession, data_dir: str, save_to: str | None = None):
-    """Fit on the training rows and save the model; returns (model, vocabulary, model path)."""
-    model, vocab = C.fit_classifier(spark, _train_rows(spark, data_dir).select("text", "label"))
-    path = save_to or f"{job_folder(spark, 'classifier')}/model"
-    model.write().overwrite().save(path)
-    return model, vocab, path
+    """The classifier for the training rows: loaded if already saved for the same rows, else fitted and saved.
+
+    Models are kept under the shared folder keyed by a fingerprint of the
+    training rows and the fit settings, so jobs that need the same model fit it
+    once.  Returns (model, vocabulary table, model path).
+    """
+    train = _train_rows(spark, data_dir).select("text", "label")
+    base = save_to or (
+        f"{checkpoint_root(spark)}/baitscan/classifier/{C.FIT_SETTINGS}-{C.training_fingerprint(train)}"
+    )
+    try:
+        model = PipelineModel.load(f"{base}/model")
+        vocab = spark.read.parquet(f"{base}/vocabulary")
+        return model, vocab, f"{base}/model"
+    except Exception:
+        # Not saved yet, or a run stopped half-way through saving: fit again.
+        pass
+    model, vocab = C.fit_classifier(spark, train)
+    vocab.write.mode("overwrite").parquet(f"{base}/vocabulary")
+    model.write().overwrite().save(f"{base}/model")
+    return model, spark.read.parquet(f"{base}/vocabulary"), f"{base}/model"
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,3 +81,11 @@ def test_evaluation_falls_back_to_a_seeded_sample(spark, sf001, tmp_path):
     assert row.fallback is True
     assert row.support == table.num_rows - round(0.7 * table.num_rows)
     assert 0.0 <= row.f1 <= 1.0
+
+
+def test_saved_model_is_reused_for_the_same_rows(spark, sf001):
+    model_a, _, path_a = labeled.fitted(spark, sf001)
+    model_b, vocab, path_b = labeled.fitted(spark, sf001)
+    assert path_a == path_b
+    assert list(model_b.stages[-1].coefficients) == list(model_a.stages[-1].coefficients)
+    assert vocab.count() == len(model_b.stages[0].vocabulary)
