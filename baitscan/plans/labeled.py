@@ -204,13 +204,12 @@ def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     df = corpus(spark, data_dir)
     has_train = df.filter(F.col("dataset") == "train").limit(1).count() > 0
     if has_train:
-        train = df.filter(F.col("dataset") == "train")
+        model = fitted(spark, data_dir)[0]
         judged = df.filter(F.col("dataset") == "test")
     else:
         sampled = seeded_sample(df)
-        train = sampled.filter(F.col("role") == "train")
         judged = sampled.filter(F.col("role") == "rest")
-    model, _ = C.fit_classifier(spark, train.select("text", "label"))
+        model, _ = C.fit_classifier(spark, sampled.filter(F.col("role") == "train").select("text", "label"))
     preds = C.predict(model, judged.select("text", "label"))
     metrics = E.binary_metrics(preds)
     return metrics.select(
