@@ -59,3 +59,9 @@ def test_intent_and_score(spark, expected):
         assert got[mail_id].risk_level == e["risk_level"], mail_id
         contributions = sum(f.contribution for f in got[mail_id].factors)
         assert min(100, contributions) == got[mail_id].total_score
+
+
+def test_written_scan_equals_the_scored_rows(spark, sf0001, scratch):
+    written = inbound.scan_inbound_mail(spark, sf0001, f"{scratch}/scan")
+    assert written.columns == list(inbound.SCORED_COLUMNS)
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, inbound.scored(spark, sf0001).collect()))
