@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import os
+import uuid
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from baitscan.sources.labeled import read_labeled_csv, write_labeled_csv
 
@@ -29,3 +33,16 @@ def test_file_without_subtype(spark, scratch):
         fh.write('text,label\n"hello, there",1\nplain,0\n')
     rows = sorted(map(tuple, read_labeled_csv(spark, path).collect()))
     assert rows == [("hello, there", 1, None), ("plain", 0, None)]
+
+
+ODD_CHARS = st.sampled_from(list('ab ,"\n\r\t\'é日;') + ["  ", '""', "\r\n"])
+TEXTS = st.lists(ODD_CHARS, max_size=12).map("".join)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(TEXTS, st.integers(0, 1), st.one_of(st.none(), TEXTS)), min_size=1, max_size=20))
+def test_generated_rows_round_trip(spark, scratch, rows):
+    path = os.path.join(scratch, uuid.uuid4().hex)
+    write_labeled_csv(spark.createDataFrame(rows, "text string, label int, subtype string"), path)
+    back = sorted(map(tuple, read_labeled_csv(spark, path).collect()), key=repr)
+    assert back == sorted(rows, key=repr)
