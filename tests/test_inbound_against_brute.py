@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -91,3 +93,31 @@ def test_html_parts_and_links_table(spark, odd):
         for i, u in enumerate(brute.parse(r["raw"])["links"]):
             want[(mail_id, i)] = u
     assert links == want
+
+
+def test_sketches_stay_within_their_bounds(spark, expected):
+    import math
+    from collections import Counter, defaultdict
+
+    data_dir, exp = expected
+    senders, scores = defaultdict(set), defaultdict(list)
+    for e in exp.values():
+        senders[e["mailbox"]].add(e["sender"])
+        scores[e["mailbox"]].append(e["total_score"])
+    for r in inbound.approx_distinct_senders_per_mailbox(spark, data_dir).collect():
+        assert abs(r.est_senders - len(senders[r.mailbox])) <= 0.05 * len(senders[r.mailbox])
+    for r in inbound.approx_score_quantiles_per_mailbox(spark, data_dir).collect():
+        ordered = sorted(scores[r.mailbox])
+        n = len(ordered)
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = max(1, math.ceil(q * n))
+            positions = [i + 1 for i, s in enumerate(ordered) if s == v]
+            assert min(abs(p - target) for p in positions) <= 0.01 * n + 1e-9
+    hosts = Counter(re.split(r"[/?#]", u.split("://", 1)[1])[0].lower() for e in exp.values() for u in e["links"])
+    total = sum(hosts.values())
+    got = {r.host: r.est_links for r in inbound.approx_top_link_hosts(spark, data_dir).collect()}
+    for h, c in hosts.items():
+        if c >= 0.01 * total:
+            assert h in got and abs(got[h] - c) <= 0.001 * total
+        if c < 0.009 * total:
+            assert h not in got
