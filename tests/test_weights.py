@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from baitscan import config
 from baitscan.operators import weights as W
 from baitscan.plans import inbound
@@ -26,7 +28,11 @@ def test_validation_lists(spark):
     assert got["case"].missing == [names[4]]
 
 
-def test_rescore_matches_plain_scores_both_join_paths(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rescore_matches_plain_scores_both_join_paths(spark, folder):
+    from .conftest import data_root
+
+    sf001 = f"{data_root()}/{folder}"
     profiles = {r.profile: r for r in validate_weight_profiles(spark, sf001).collect()}
     valid = {p for p, r in profiles.items() if r.valid}
     table = spark.read.parquet(f"{sf001}/risk_weights.parquet").collect()
