@@ -2,13 +2,12 @@
 
 Jobs that write tables, checkpoints or models put them under the folder the
 cluster names in ``spark.checkpoint.dir``; that folder must be visible to every
-executor (HDFS, S3, a shared mount).  The library reads the setting; only a
-single-machine (``local``) session without one gets a fresh folder of its own.
+executor (HDFS, S3, a shared mount).  Where it is unset, they use a folder in
+the session's warehouse, which executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,15 +42,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared storage to name; a fresh
-        # folder of its own is as visible to its executors as any.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="baitscan-"))
-        root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/baitscan-checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
