@@ -96,6 +96,20 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_do
     return found.select("doc_id", without_lines(F.col("text"), F.col("drop"), min_chars).alias("kept")).select("doc_id", "kept.*")
 
 
+def documents_without_repeated_lines(documents: DataFrame) -> DataFrame:
+    """The documents, with all their columns, after ``drop_repeated_lines``.
+
+    ``n_chars``, where there is such a column, follows the text.  Documents of
+    which no word is left go.
+    """
+    drops = repeated_lines(documents).toDF("_dropped_from", "_dropped_lines")
+    found = documents.join(drops, documents["doc_id"] == drops["_dropped_from"], "left")
+    kept = found.withColumn("text", without_lines(F.col("text"), F.col("_dropped_lines")).getField("text")).where(F.col("text").rlike("[^\\x20\\x09-\\x0D]"))
+    if "n_chars" in documents.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return kept.select(*documents.columns)
+
+
 def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What line deduplication leaves of every document, as a hash of its text."""
     kept = drop_repeated_lines(table(spark, data_dir, "documents", "doc_id", "text"))

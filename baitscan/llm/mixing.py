@@ -89,6 +89,21 @@ def mix_sources(documents: DataFrame, weights=WEIGHTS, budget: float = BUDGET, m
     ).orderBy(F.col("finish").asc_nulls_last(), "doc_id")
 
 
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """The documents, with all their columns, as often as the mix takes them.
+
+    Whole documents only: one that the mix takes in part stays if that is at
+    least half of it.  Documents without words go.
+    """
+    mix = mix_sources(documents).groupBy("doc_id").agg((F.sum("taken") / F.nullif(F.sum("size"), F.lit(0))).alias("times"))
+    copies = stored(mix.select(F.col("doc_id").alias("_mixed"), F.round("times").cast("int").alias("_copies")).where("_copies > 0"), "document_copies")
+    return (
+        documents.join(copies, documents["doc_id"].eqNullSafe(copies["_mixed"]))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+        .select(*documents.columns)
+    )
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of all documents by source."""
     mix = mix_sources(table(spark, data_dir, "documents", "doc_id", "text", "source"))
