@@ -55,6 +55,8 @@ def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documen
         .agg(F.count_distinct("doc_id").alias("n"), F.min("doc_id").alias("first"))
         .where(F.col("n") >= min_documents)
     )
+    # As a table of its own, the join may split a line that very many documents hold.
+    shared = stored(shared, "repeated_lines")
     return lines.join(shared, "line").where("doc_id <> first").groupBy("doc_id").agg(F.collect_set("line").alias("drop"))
 
 
