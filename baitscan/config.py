@@ -70,7 +70,7 @@ PAYLOAD_LINK_TERMS = (
 ACTION_REQUEST_TERMS = (
     "click", "verify", "confirm", "update", "provide", "enter",
     "submit", "login", "sign in", "download", "open", "visit",
-    "go to", "follow", "access", "reset", "change", "confirm",
+    "go to", "follow", "access", "reset", "change",
 )
 
 # The five risk factors in breakdown order, with their default weights.
@@ -101,7 +101,10 @@ ACTION_CONTEXT_AFTER = 50
 
 # Java regex character class equal to Python's str.isspace() set: with (?U)
 # \s is Unicode White_Space, and the four separators U+001C..U+001F are added.
-WHITESPACE_CLASS = r"[\s\x{1c}-\x{1f}]"
+WHITESPACE = (
+    "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # http(s) link pattern: scheme is case-sensitive, a link ends at white space
 # or at one of  < > " { } | \ ^ ` [ ]

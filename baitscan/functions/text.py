@@ -20,11 +20,14 @@ def _col(c: Column | str) -> Column:
 def html_to_text(html: Column | str) -> Column:
     """Strip script and style blocks, turn <br> into a line feed, drop other tags.
 
-    Entities such as &amp; stay encoded.
+    Entities such as &amp; stay encoded.  No pattern is tried after the last
+    '>', where none can match: a text full of '<' would take quadratic time.
     """
-    text = F.regexp_replace(_col(html), config.HTML_BLOCK_PATTERN, "")
+    html = _col(html)
+    tail = F.substring_index(html, ">", -1)
+    text = F.regexp_replace(F.left(html, F.length(html) - F.length(tail)), config.HTML_BLOCK_PATTERN, "")
     text = F.regexp_replace(text, config.HTML_BREAK_PATTERN, "\n")
-    return F.regexp_replace(text, config.HTML_TAG_PATTERN, "")
+    return F.concat(F.regexp_replace(text, config.HTML_TAG_PATTERN, ""), tail)
 
 
 def body_text(body_part: Column | str = "body_part", body_is_html: Column | str = "body_is_html") -> Column:
@@ -42,8 +45,7 @@ def extract_links(text: Column | str) -> Column:
 
 def strip_whitespace(text: Column | str) -> Column:
     """Remove leading and trailing white space, Unicode white space included."""
-    ws = config.WHITESPACE_CLASS
-    return F.regexp_replace(_col(text), rf"(?U)^{ws}+|{ws}+$", "")
+    return F.btrim(_col(text), F.lit(config.WHITESPACE))
 
 
 def search_text(subject: Column | str = "subject", body: Column | str = "body_text") -> Column:

@@ -5,10 +5,11 @@ created once per task (so clients and connections are reused within it), each
 prompt gets up to ``max_attempts`` tries with exponential back-off, and every
 attempt becomes a log row ``(key, attempt, requested_at, response)`` with a
 null response for a failed try, the same shape as a stored reply log.
+``requested_at`` is a point in time, whatever the session's time zone.
 
 Replies are not repeatable, so write the log before using it twice: a task
 retry or a second action would call the model again.  The number of
-partitions bounds how many calls run at once.
+partitions bounds how many calls run at once, one per task.
 """
 
 from __future__ import annotations
@@ -25,14 +26,11 @@ from pyspark.sql import types as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("mail_id", T.LongType()),
-        T.StructField("attempt", T.IntegerType()),
-        T.StructField("requested_at", T.TimestampType()),
-        T.StructField("response", T.StringType()),
-    ]
-)
+LOG_FIELDS = [
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("requested_at", T.TimestampType()),
+    T.StructField("response", T.StringType()),
+]
 
 ModelFactory = Callable[[], Callable[[str, float], str | None]]
 
@@ -45,13 +43,18 @@ def call_model(
     max_attempts: int = 3,
     timeout: float = 30.0,
     backoff: float = 1.0,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Call the model for every prompt; returns the attempt log.
 
     ``model_factory()`` is invoked once per task and must return a function
     ``(prompt, timeout) -> reply`` that raises or returns None on failure.
-    Waits between attempts are backoff, 2 x backoff, ...
+    Waits between attempts are backoff, 2 x backoff, ...  The prompts are spread
+    over ``partitions`` tasks (default: the session's shuffle partitions).
     """
+    names = [key, "attempt", "requested_at", "response"]
+    schema = T.StructType([T.StructField(key, prompts.schema[key].dataType), *LOG_FIELDS])
+    tasks = partitions or int(prompts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = model_factory()
@@ -59,19 +62,16 @@ def call_model(
             log = []
             for k, text in zip(batch[key], batch[prompt_col]):
                 for attempt in range(1, max_attempts + 1):
-                    asked = datetime.now(timezone.utc).replace(tzinfo=None)
+                    asked = datetime.now(timezone.utc)
                     try:
                         reply = model(text, timeout)
                     except Exception:
                         reply = None
-                    log.append((int(k), attempt, asked, reply))
+                    log.append((k, attempt, asked, reply))
                     if reply is not None:
                         break
                     if attempt < max_attempts and backoff > 0:
                         time.sleep(backoff * 2 ** (attempt - 1))
-            yield pd.DataFrame(log, columns=["mail_id", "attempt", "requested_at", "response"]).astype(
-                {"mail_id": "int64", "attempt": "int32"}
-            )
+            yield pd.DataFrame(log, columns=names)
 
-    log = prompts.select(key, prompt_col).mapInPandas(run, LOG_SCHEMA)
-    return log.withColumnRenamed("mail_id", key) if key != "mail_id" else log
+    return prompts.select(key, prompt_col).repartition(tasks).mapInPandas(run, schema)

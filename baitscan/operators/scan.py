@@ -6,9 +6,9 @@ narrow projections: a scan adds no shuffle and, on parsed messages, no Python.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from baitscan import config
@@ -68,6 +68,23 @@ def score_from_flags(df: DataFrame, weights: Mapping[str, int] | None = None) ->
     return scored.withColumn("factors", R.factor_breakdown(list(FLAG_COLUMNS), weight_values))
 
 
+def with_added_factors(df: DataFrame, added: Sequence[tuple[str, int, Column]]) -> DataFrame:
+    """Raise the scores of scored messages by further factors: (name, weight, condition).
+
+    A condition is a boolean column over the message and its ``intent``; null
+    counts as false.  The factors follow the standard ones in ``factors``.
+    """
+    entries = []
+    for name, weight, condition in added:
+        points = F.when(condition, F.lit(int(weight))).otherwise(F.lit(0))
+        entries.append(F.struct(F.lit(name).alias("name"), F.lit(int(weight)).alias("weight"), points.alias("contribution")))
+    if not entries:
+        return df
+    factors = F.concat("factors", F.array(*entries))
+    total = F.aggregate("factors", F.lit(0), lambda total, factor: total + factor["contribution"])
+    return df.withColumn("factors", factors).withColumn("total_score", R.capped_score([total])).withColumn("risk_level", R.risk_level("total_score"))
+
+
 def scan_messages(df: DataFrame, weights: Mapping[str, int] | None = None) -> DataFrame:
     """Message table (with ``body_text`` and ``links``) -> intent, score, level, factors."""
     return with_score(with_heuristic_intent(df), weights=weights)

@@ -7,10 +7,9 @@ past 100 are allowed.
 Re-scoring does not pair every message with every profile row.  A message's
 five factor flags form a 5-bit pattern, so each valid profile has only 32
 possible scores: those are generated per profile (a 32-row explode), and
-messages are equi-joined to them on the pattern.  The pattern table has 32 rows
-per profile; it is broadcast when that is small, and otherwise both sides are
-salted so that a common pattern (such as "nothing fired") is spread over many
-tasks instead of one.
+messages are equi-joined to them on the pattern and a salt, so that a common
+pattern (such as "nothing fired") is spread over many tasks instead of one.  The
+pattern table has 32 rows per profile and salt; Spark broadcasts it if it is small.
 """
 
 from __future__ import annotations
@@ -21,8 +20,7 @@ from pyspark.sql import functions as F
 from baitscan import config
 from baitscan.functions import risk as R
 
-BROADCAST_PATTERN_ROWS = 2_000_000
-SALT_BUCKETS = 64
+SALT_BUCKETS = 16
 
 
 def _names_where(cond) -> Column:
@@ -74,16 +72,11 @@ def profile_patterns(profiles: DataFrame) -> DataFrame:
     )
 
 
-def rescore(messages: DataFrame, patterns: DataFrame, n_patterns: int, key: str = "mail_id") -> DataFrame:
+def rescore(messages: DataFrame, patterns: DataFrame, key: str = "mail_id") -> DataFrame:
     """(key, profile, total_score, risk_level) for every message under every profile in ``patterns``.
 
-    ``messages`` needs ``key`` and ``pattern``; ``n_patterns`` is the row count of
-    ``patterns`` (32 per profile), used to choose broadcast or salted join.
+    ``messages`` needs ``key`` and ``pattern``.
     """
-    if n_patterns <= BROADCAST_PATTERN_ROWS:
-        joined = messages.join(F.broadcast(patterns), "pattern")
-    else:
-        salted = messages.withColumn("_salt", F.pmod(F.xxhash64(F.col(key)), F.lit(SALT_BUCKETS)))
-        spread = patterns.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
-        joined = salted.join(spread, ["pattern", "_salt"]).drop("_salt")
-    return joined.select(key, "profile", "total_score", "risk_level")
+    salted = messages.withColumn("_salt", F.pmod(F.xxhash64(F.col(key)), F.lit(SALT_BUCKETS)))
+    spread = patterns.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
+    return salted.join(spread, ["pattern", "_salt"]).select(key, "profile", "total_score", "risk_level")

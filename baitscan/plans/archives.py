@@ -15,6 +15,7 @@ leave all its parsing to a single task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,42 +77,24 @@ def scan_eml_archive(spark: SparkSession, data_dir: str, output_path: str | None
     out = output_path or job_folder(spark, "scan_eml_archive")
     scored = scan_messages(eml_messages(spark, data_dir))
     scored.select("path", "sender", "subject", "date", "links", "attachments", "total_score", "risk_level", "factors") \
-        .sortWithinPartitions("path").write.mode("overwrite").parquet(out)
+        .sortWithinPartitions("path").write.parquet(out)
     return spark.read.parquet(out)
 
 
-def ingest_eml_messages(
-    spark: SparkSession,
-    data_dir: str,
-    table_path: str | None = None,
-    checkpoint: str | None = None,
-) -> DataFrame:
-    """Incrementally parse exported files into a messages table keyed by path.
+def ingest_eml_messages(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Parse exported files that the messages table does not hold yet, and add them, keyed by path.
 
-    The export table is read as a stream: its checkpoint remembers which files
-    were ingested, so a re-run (or a run after a stop) reads only new files and
-    the Parquet sink's commit log keeps each row exactly once.
+    The table itself tells which files were ingested, so a run after a stop, or
+    after the export grew in any way, parses the new files only.
     """
-    base = job_folder(spark, "ingest_eml_messages")
-    table_path = table_path or f"{base}/table"
-    checkpoint = checkpoint or f"{base}/checkpoint"
-    source_dir = data_dir.rstrip("/")
-    schema = spark.read.parquet(f"{source_dir}/eml_files.parquet").schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", "eml_files.parquet")
-        .option("maxFilesPerTrigger", 1000)
-        .parquet(source_dir)
-    )
-    query = (
-        parse_files(stream)
-        .writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    table_path = table_path or f"{job_folder(spark, 'ingest_eml_messages')}/table"
+    files = _table(spark, data_dir, "eml_files").select("path", "content")
+    try:
+        files = files.join(spark.read.parquet(table_path).select("path"), "path", "left_anti")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    parse_files(spread_for_parsing(files)).write.mode("append").parquet(table_path)
     return spark.read.parquet(table_path)
 
 
@@ -122,7 +105,7 @@ def ingest_mbox_messages(spark: SparkSession, data_dir: str, output_path: str |
     """Split every archive, parse each piece, and write the messages table keyed by (path, msg_index)."""
     out = output_path or job_folder(spark, "ingest_mbox_messages")
     msgs = mbox_messages(_table(spark, data_dir, "mbox_archives").select("path", "content"))
-    msgs.sortWithinPartitions("path", "msg_index").write.mode("overwrite").parquet(out)
+    msgs.sortWithinPartitions("path", "msg_index").write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -132,7 +115,7 @@ def scan_mbox_archive(spark: SparkSession, data_dir: str, output_path: str | Non
     msgs = mbox_messages(_table(spark, data_dir, "mbox_archives").select("path", "content"))
     scan_messages(msgs).select("path", "msg_index", *SCORED_COLUMNS).sortWithinPartitions(
         "path", "msg_index"
-    ).write.mode("overwrite").parquet(out)
+    ).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -208,7 +208,7 @@ def scan_inbound_mail(spark: SparkSession, data_dir: str, output_path: str | Non
     statistics let lookups by mail_id skip most of it.
     """
     out = output_path or job_folder(spark, "scan_inbound_mail")
-    scored(spark, data_dir).sortWithinPartitions("mail_id").write.mode("overwrite").parquet(out)
+    scored(spark, data_dir).sortWithinPartitions("mail_id").write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -216,20 +216,19 @@ def merge_into_messages(spark: SparkSession, spool: DataFrame, table_path: str)
     """Parse ``spool`` and add its messages to the table at ``table_path``, keyed by mail_id.
 
     Within the run each mail_id keeps its earliest-ingested delivery; a mail_id
-    already in the table is left as it is, so re-running over the same or a
+    already in the table is left as it is and not parsed again, so re-running over the same or a
     longer prefix of the spool (which lands in ingested_at order) adds only new
     messages.  Every parsed message must have a sender and a body.
     """
+    try:
+        spool = spool.join(spark.read.parquet(table_path).select("mail_id"), "mail_id", "left_anti")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
     parsed = parsed_deliveries(spool)
     ok = F.assert_true(F.col("sender").isNotNull() & F.col("body_text").isNotNull(), "message without sender or body")
     parsed = parsed.filter(ok.isNull())
     fresh = _distinct(parsed, MESSAGE_COLUMNS + ("ingested_at",))
-    try:
-        known = spark.read.parquet(table_path).select("mail_id")
-    except AnalysisException:
-        known = None
-    if known is not None:
-        fresh = fresh.join(known, "mail_id", "left_anti")
     fresh.sortWithinPartitions("mail_id").write.mode("append").parquet(table_path)
     return spark.read.parquet(table_path)
 

@@ -234,7 +234,7 @@ def evaluate_detectors(spark: SparkSession, data_dir: str, output_path: str | No
         .unionByName(E.metrics_by_group(rules, "subtype").select(F.lit("rules").alias("detector"), "subtype", *cols))
     )
     out = output_path or job_folder(spark, "detector_comparison")
-    table.write.mode("overwrite").parquet(out)
+    table.write.parquet(out)
     return spark.read.parquet(out)
 
 

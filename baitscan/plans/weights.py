@@ -27,12 +27,11 @@ def rescore_with_weight_profiles(spark: SparkSession, data_dir: str) -> DataFram
     Invalid profiles are rejected before any message is scored.
     """
     patterns = W.profile_patterns(W.validate_profiles(profiles(spark, data_dir)))
-    n_patterns = patterns.count()
     df = with_heuristic_intent(inbound._deliveries(spark, data_dir, columns=["mail_id", "pattern"]))
     flags = R.factor_flags("intent")
     with_pattern = df.withColumn("pattern", W.pattern_bits(flags))
     msgs = inbound._distinct(with_pattern, ["mail_id", "pattern"])
-    return W.rescore(msgs, patterns, n_patterns)
+    return W.rescore(msgs, patterns)
 
 
 # The weight-profile check stated in DuckDB SQL (view risk_weights), for checking validate_weight_profiles.

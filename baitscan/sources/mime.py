@@ -21,7 +21,11 @@ Output of the pass, added to the columns that are passed through:
 ``attachments``  (filename, mime_type) of parts whose Content-Disposition
                  contains lower-case 'attachment' and that have a file name
 ``html_parts``   (optional) every text/html part, decoded, in depth-first order
-``parse_error``  null, or the error that stopped the parser
+``parse_error``  null, or what is wrong with the input, the first that applies:
+                 ``empty`` (white space only), ``no_header`` (its first line is
+                 no header field), ``error`` (a header or part could not be
+                 read; the other headers are kept) or ``bad_text`` (the body
+                 part is not valid UTF-8)
 
 Input that is not mail (empty, or bytes in which the parser finds no header
 and no mbox envelope line) yields sender '' , null headers and an empty body.
@@ -34,6 +38,7 @@ import sys
 from collections.abc import Iterator
 from email import message_from_bytes
 from email import policy as email_policy
+from email.parser import BytesHeaderParser
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -72,10 +77,41 @@ _ARROW_ATTACHMENTS = pa.list_(
 )
 
 
+_STARTS_WITH_HEADER = re.compile(rb"(?:From [^\r\n]*(?:\r\n|\r|\n))?[!-9;-~]+:")
+_SURROGATES = re.compile("[\ud800-\udfff]")
+_BLOCK_ENDS = {kind: re.compile(f"</{kind}>", re.IGNORECASE) for kind in ("script", "style")}
+
+
 def _decode(payload: bytes | None) -> str:
     return payload.decode("utf-8", errors="ignore") if payload else ""
 
 
+def _encodable(value):
+    """``value`` with the marks of undecodable bytes replaced, which no UTF-8 column can hold."""
+    if isinstance(value, str):
+        return _SURROGATES.sub("\ufffd", value)
+    if isinstance(value, list):
+        return [_encodable(item) for item in value]
+    if isinstance(value, dict):
+        return {key: _encodable(item) for key, item in value.items()}
+    return value
+
+
+def _without_open_blocks(html: str) -> str:
+    """``html`` with script and style tags that are never closed marked as plain tags.
+
+    The pattern that removes script and style blocks would search the rest of
+    the text from each of them.  As tags they are removed all the same.
+    """
+    end = html.rfind(">")
+    for kind, closing in _BLOCK_ENDS.items():
+        last = max((found.start() for found in closing.finditer(html)), default=0)
+        start = html.rfind(">", 0, last) + 1
+        html = html[:start] + re.sub(f"<(?={kind})", "<\x01", html[start:end], flags=re.IGNORECASE) + html[end:] if end > start else html
+        end = html.rfind(">")
+    return html
+
+
 def _header(msg, name: str, default):
     """First header ``name`` as the default policy renders it.
 
@@ -90,6 +126,7 @@ def _header(msg, name: str, default):
             try:
                 return str(_header_class(key)(key, "".join(_LINE_BREAKS.split(raw))))
             except Exception:
+                msg.unreadable = True
                 return str(raw)
     return default
 
@@ -109,16 +146,28 @@ def _payload(part) -> bytes | None:
         return None
 
 
-def _choose_body(msg) -> tuple[str, bool]:
+def _is_text(payload: bytes | None) -> bool:
+    try:
+        (payload or b"").decode()
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def _choose_body(msg) -> tuple[str, bool, bool]:
+    """The body part's text, whether it is HTML to strip, and whether it is valid UTF-8."""
     if not msg.is_multipart():
-        return _decode(_payload(msg)), False
+        payload = _payload(msg)
+        return _decode(payload), False, _is_text(payload)
     for part in msg.walk():
         content_type = part.get_content_type()
         if content_type in ("text/plain", "text/html"):
             payload = _payload(part)
             if payload:
-                return _decode(payload), content_type == "text/html"
-    return "", False
+                text = _decode(payload)
+                is_html = content_type == "text/html"
+                return _without_open_blocks(text) if is_html else text, is_html, _is_text(payload)
+    return "", False, True
 
 
 def _attachments(msg) -> list[dict]:
@@ -140,7 +189,7 @@ def _attachments(msg) -> list[dict]:
 
 
 def _html_parts(msg) -> list[str]:
-    return [_decode(_payload(p)) for p in msg.walk() if p.get_content_type() == "text/html"]
+    return [_without_open_blocks(_decode(_payload(p))) for p in msg.walk() if p.get_content_type() == "text/html"]
 
 
 def _blank(with_html: bool, error: str | None = None) -> dict:
@@ -160,25 +209,32 @@ def _blank(with_html: bool, error: str | None = None) -> dict:
     return row
 
 
+def _headers(msg) -> dict:
+    row = {field: _header(msg, name, None) for field, name in _HEADER_NAMES.items()}
+    return row | {"sender": row["sender"] or ""}
+
+
 def parse_message(raw: bytes | None, with_html: bool = False) -> dict:
     """Parse one message's bytes into the flat fields described above."""
-    if not raw:
-        return _blank(with_html)
+    if not raw or not raw.strip():
+        return _blank(with_html, "empty")
+    headed = _STARTS_WITH_HEADER.match(raw)
     try:
         msg = message_from_bytes(raw, policy=email_policy.compat32)
         if not msg.keys() and msg.get_unixfrom() is None:
-            return _blank(with_html)
-        row = {field: _header(msg, name, None) for field, name in _HEADER_NAMES.items()}
-        if row["sender"] is None:
-            row["sender"] = ""
-        row["body_part"], row["body_is_html"] = _choose_body(msg)
+            return _blank(with_html, "no_header")
+        row = _headers(msg)
+        row["body_part"], row["body_is_html"], valid = _choose_body(msg)
         row["attachments"] = _attachments(msg)
-        row["parse_error"] = None
+        unreadable = getattr(msg, "unreadable", False)
+        row["parse_error"] = "no_header" if not headed else "error" if unreadable else None if valid else "bad_text"
         if with_html:
             row["html_parts"] = _html_parts(msg)
-        return row
-    except Exception as exc:
-        return _blank(with_html, f"{type(exc).__name__}: {exc}")
+        return _encodable(row)
+    except Exception:
+        # Parts nested too deeply, for one; the headers alone can be read all the same.
+        headers = _headers(BytesHeaderParser(policy=email_policy.compat32).parsebytes(raw))
+        return _encodable(_blank(with_html, "error" if headed else "no_header") | headers)
 
 
 def parsed_fields(with_html: bool = False) -> list[T.StructField]:

@@ -29,7 +29,7 @@ def test_validation_lists(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_rescore_matches_plain_scores_both_join_paths(spark, folder):
+def test_rescore_matches_plain_scores(spark, folder):
     from .conftest import data_root
 
     sf001 = f"{data_root()}/{folder}"
@@ -44,9 +44,3 @@ def test_rescore_matches_plain_scores_both_join_paths(spark, folder):
         for p in valid:
             s = brute.score(graph, weights[p])
             assert got[(mail_id, p)] == (s, brute.level(s))
-    # the salted join (used when the pattern table is large) gives the same rows
-    msgs = spark.createDataFrame([(m, i % 32) for i, m in enumerate(intents)], "mail_id long, pattern int")
-    patterns = W.profile_patterns(W.validate_profiles(spark.read.parquet(f"{sf001}/risk_weights.parquet")))
-    small = sorted(map(tuple, W.rescore(msgs, patterns, 1).collect()))
-    salted = sorted(map(tuple, W.rescore(msgs, patterns, 10**9).collect()))
-    assert small == salted
