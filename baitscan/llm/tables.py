@@ -1,29 +1,16 @@
-"""Reading the corpus tables, and storing intermediate ones where all executors see them."""
+"""Reading the corpus tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baitscan.session import job_folder
-
 
 def table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The named columns of a Parquet table (a file or a folder of parts)."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns)
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once to the cluster's shared folder and read back.
-
-    Later steps start from the files, so neither a lost executor nor a second
-    use repeats the work behind them.
-    """
-    path = job_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def whole_text(text: str | Column) -> Column:
     """The text, with null as an empty one."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
