@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baitscan.llm.tables import table
+from baitscan.llm.tables import in_small_batches, table
 
 # Public license notices by SPDX identifier: the short forms used in one line,
 # and the paragraphs that open or grant the license.
@@ -186,7 +186,7 @@ def license_notices(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([row[name] for row in rows], kind) for name, kind in zip(names, types)], names)
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").where(F.col("text").rlike(TELLING)).mapInArrow(scan, f"doc_id {id_type}, {FOUND}")
+    return in_small_batches(documents).select("doc_id", "text").where(F.col("text").rlike(TELLING)).mapInArrow(scan, f"doc_id {id_type}, {FOUND}")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baitscan.llm.tables import table, whole_text
+from baitscan.llm.tables import in_small_batches, table, whole_text
 from baitscan.session import stored
 
 MIN_CHARS = 10
@@ -49,7 +49,7 @@ def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_documen
             )
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    texts = documents.where("doc_id IS NOT NULL").select("doc_id", whole_text("text").alias("text"))
+    texts = in_small_batches(documents).where("doc_id IS NOT NULL").select("doc_id", whole_text("text").alias("text"))
     lines = stored(texts.mapInArrow(keys, f"doc_id {id_type}, line binary"), "line_keys")
     shared = (
         lines.groupBy("line")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from baitscan.llm.positions import with_total_before
-from baitscan.llm.tables import table, whole_text
+from baitscan.llm.tables import in_small_batches, table, whole_text
 from baitscan.llm.tokens import load_encoder
 from baitscan.session import stored
 
@@ -54,7 +54,7 @@ def token_pieces(texts: DataFrame, tokenizer: str, capacity: int = CAPACITY, end
             )
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    whole = texts.select("doc_id", whole_text("text").alias("text"))
+    whole = in_small_batches(texts).select("doc_id", whole_text("text").alias("text"))
     return whole.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
 
 

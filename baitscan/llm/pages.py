@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baitscan.llm.tables import table, whole_text
+from baitscan.llm.tables import in_small_batches, table, whole_text
 
 # Elements whose content is no text of the page at all.
 HIDDEN = frozenset("head title script style noscript template svg math iframe object canvas video audio textarea select".split())
@@ -213,7 +213,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     id_type = pages.schema["page_id"].dataType
     types = [pa.int32() if id_type.simpleString() == "int" else pa.int64(), pa.string(), pa.string(), pa.int64()]
     address = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)([^?#]*)"
-    placed = pages.select(
+    placed = in_small_batches(pages).select(
         "page_id",
         "url",
         F.lower(F.nullif(F.regexp_extract("url", address, 1), F.lit(""))).alias("host"),

@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baitscan.llm.tables import table
+from baitscan.llm.tables import in_small_batches, table
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -125,10 +125,10 @@ def quality(text: Column) -> Column:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures and verdict of every document."""
-    judged = table(spark, data_dir, "documents", "doc_id", "text").select("doc_id", quality(F.col("text")).alias("quality"))
+    judged = in_small_batches(table(spark, data_dir, "documents", "doc_id", "text")).select("doc_id", quality(F.col("text")).alias("quality"))
     return judged.select("doc_id", "quality.*")
 
 
 def good_documents(documents: DataFrame) -> DataFrame:
     """The documents that pass the rules, with all their columns."""
-    return documents.where(quality(F.col("text")).getField("kept"))
+    return in_small_batches(documents).where(quality(F.col("text")).getField("kept"))

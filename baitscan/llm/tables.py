@@ -5,12 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 500
+
 
 def table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """The named columns of a Parquet table (a file or a folder of parts)."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns)
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after lowering the session's Arrow batches to ``BATCH_ROWS``.
+
+    Whole texts are large, and a task holds a batch several times over, in the
+    JVM and in Python.
+    """
+    conf = df.sparkSession.conf
+    rows = int(conf.get(BATCH_SETTING))
+    if not 0 < rows <= BATCH_ROWS:
+        conf.set(BATCH_SETTING, str(BATCH_ROWS))
+    return df
+
+
 def whole_text(text: str | Column) -> Column:
     """The text, with null as an empty one."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from baitscan.llm.tables import table, whole_text
+from baitscan.llm.tables import in_small_batches, table, whole_text
 
 PIECE_CHARS = 1 << 16
 GROUP_BYTES = 1 << 20
@@ -151,7 +151,7 @@ def count_tokens(texts: DataFrame, tokenizer: str) -> DataFrame:
             counted = encoder.lengths(text.as_py() for text in batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(counted)], ["doc_id", "n_bytes", "n_tokens"])
 
-    whole = texts.select("doc_id", whole_text("text").alias("text")).withColumn("n_bytes", F.octet_length("text").cast("long"))
+    whole = in_small_batches(texts).select("doc_id", whole_text("text").alias("text")).withColumn("n_bytes", F.octet_length("text").cast("long"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return whole.mapInArrow(lengths, f"doc_id {id_type}, n_bytes long, n_tokens long")
 
