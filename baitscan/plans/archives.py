@@ -11,16 +11,20 @@ ISO-8859-1, which maps every byte to one character and back, so each piece is
 re-encoded to its exact original bytes before it is parsed.  Pieces are then
 spread over tasks by (path, msg_index), so one very large archive does not
 leave all its parsing to a single task.
+
+Archives too large for one row are stored as consecutive byte blocks.  Those are
+joined and cut in stretches of BLOCK_STRETCH block ids, and only the text at the
+stretches' ends is brought together to find the messages that cross them.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from baitscan.operators.scan import scan_messages, with_body_and_links
-from baitscan.session import job_folder
+from baitscan.session import job_folder, stored
 from baitscan.sources.mime import parse_mail, spread_for_parsing
 
 MESSAGE_COLUMNS = (
@@ -28,6 +32,7 @@ MESSAGE_COLUMNS = (
 )
 SCORED_COLUMNS = ("sender", "subject", "links", "total_score", "risk_level", "factors")
 
+BLOCK_STRETCH = 256
 MBOX_CUT = r"\n(?=From )"
 BLANK_PIECE = r"\A[\t\n\x0b\x0c\r\x1c-\x1f ]*\z"
 
@@ -43,9 +48,10 @@ def checked(df: DataFrame) -> DataFrame:
     return df.filter(ok.isNull())
 
 
-def parse_files(files: DataFrame, key_cols=("path",)) -> DataFrame:
+def parse_files(files: DataFrame, key_cols=("path",), headerless_text: bool = False) -> DataFrame:
     """Parsed message per file row: key columns plus the message columns."""
-    parsed = with_body_and_links(parse_mail(files.select(*key_cols, "content"), "content"))
+    parsed = parse_mail(files.select(*key_cols, "content"), "content", headerless_text=headerless_text)
+    parsed = with_body_and_links(parsed)
     return checked(parsed).select(*key_cols, *MESSAGE_COLUMNS)
 
 
@@ -60,9 +66,49 @@ def mbox_pieces(archives: DataFrame, keep_empty: bool = False) -> DataFrame:
     )
 
 
-def mbox_messages(archives: DataFrame, keep_empty: bool = False) -> DataFrame:
+def mbox_messages(archives: DataFrame, keep_empty: bool = False, headerless_text: bool = False) -> DataFrame:
     pieces = mbox_pieces(archives, keep_empty).repartition("path", "msg_index")
-    return parse_files(pieces, ("path", "msg_index"))
+    return parse_files(pieces, ("path", "msg_index"), headerless_text)
+
+
+def _joined_text(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """The ``text`` of each group's rows joined in the order of ``order``."""
+    parts = F.array_sort(F.collect_list(F.struct(order, "text")))
+    return rows.groupBy(*keys).agg(F.array_join(F.transform(parts, lambda part: part["text"]), "").alias("text"))
+
+
+def block_pieces(blocks: DataFrame, stretch: int = BLOCK_STRETCH) -> DataFrame:
+    """The message pieces (path, content) of archives stored as blocks (path, block_id, content).
+
+    Each stretch of ``stretch`` block ids is joined and cut on its own.  What
+    lies between two cuts of a stretch is a whole piece.  The text before its
+    first cut and after its last one may go on in the neighbouring stretches, so
+    these ends are joined with the ends they touch and cut again, which also
+    finds separators that the stretches' borders divide.
+    """
+    text = blocks.select(
+        "path", "block_id", F.floor(F.col("block_id") / F.lit(stretch)).alias("stretch"),
+        F.decode("content", "ISO-8859-1").alias("text"),
+    )
+    cut = _joined_text(text, ["path", "stretch"], "block_id").withColumn("parts", F.split("text", MBOX_CUT, -1))
+    cut = stored(cut.select("path", "stretch", "parts"), "mbox_stretches")
+    last = F.size("parts") - 1
+    whole = cut.select("path", F.explode(F.slice("parts", F.lit(2), F.greatest(last - 1, F.lit(0)))).alias("piece"))
+
+    # One small row per stretch tells which run of touching ends its first end belongs to.
+    before = Window.partitionBy("path").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    runs = cut.select("path", "stretch", (last > 0).cast("int").alias("is_cut"))
+    runs = runs.select("path", "stretch", F.coalesce(F.sum("is_cut").over(before), F.lit(0)).alias("run"))
+    first_end = F.struct(F.lit(0).alias("later"), F.element_at("parts", 1).alias("text"))
+    last_end = F.struct(F.lit(1).alias("later"), F.element_at("parts", -1).alias("text"))
+    ends = cut.select("path", "stretch", F.explode(
+        F.when(last > 0, F.array(first_end, last_end)).otherwise(F.array(first_end))).alias("end"))
+    ends = ends.join(runs, ["path", "stretch"]).select(
+        "path", (F.col("run") + F.col("end.later")).alias("run"), "stretch", F.col("end.text").alias("text"))
+    crossing = _joined_text(ends, ["path", "run"], "stretch").select(
+        "path", F.explode(F.split("text", MBOX_CUT, -1)).alias("piece"))
+    pieces = whole.unionByName(crossing).filter(~F.col("piece").rlike(BLANK_PIECE))
+    return pieces.select("path", F.encode("piece", "ISO-8859-1").alias("content"))
 
 
 # --- .eml --------------------------------------------------------------------------------
@@ -119,6 +165,23 @@ def scan_mbox_archive(spark: SparkSession, data_dir: str, output_path: str | Non
     return spark.read.parquet(out)
 
 
+def scan_large_mbox_archives(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Score the messages of archives stored as blocks; write one row per distinct message of an archive.
+
+    Messages are known by the hash of their bytes, since a position in so large
+    an archive would take a count of everything before it.
+    """
+    out = output_path or job_folder(spark, "scan_large_mbox_archives")
+    pieces = block_pieces(_table(spark, data_dir, "mbox_blocks"))
+    keyed = pieces.withColumn("piece_hash", F.sha2("content", 256))
+    scored = scan_messages(parse_files(keyed, ("path", "piece_hash")))
+    # Copies have the same bytes and so the same scores.
+    distinct = scored.groupBy("path", "piece_hash").agg(
+        F.count(F.lit(1)).alias("n_copies"), F.first(F.struct(*SCORED_COLUMNS)).alias("message"))
+    distinct.select("path", "piece_hash", "n_copies", "message.*").write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def mbox_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archive: message pieces and pieces without a sender; archives with none count 0."""
     msgs = mbox_messages(_table(spark, data_dir, "mbox_archives").select("path", "content"), keep_empty=True)

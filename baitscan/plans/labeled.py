@@ -8,6 +8,9 @@ the corpus's training rows; a text is positive when P(phishing) > 0.5.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from baitscan.operators import classifier as C
 from baitscan.operators import evaluation as E
 from baitscan.operators.sampling import seeded_sample, stratified_split as split_rows
 from baitscan.operators.scan import scan_messages
-from baitscan.session import checkpoint_root, job_folder
+from baitscan.session import job_folder, lasting_root
 from baitscan.sources.labeled import (
     labeled_path,
     read_labeled_csv as read_csv,
@@ -146,28 +149,35 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(df).select("sample_id", *C.sparse_entries("features"))
 
 
+SAVED_MODELS_SCHEMA = "training string, path string"
+
+
 def fitted(spark: SparkSession, data_dir: str, save_to: str | None = None):
     """The classifier for the training rows: loaded if already saved for the same rows, else fitted and saved.
 
-    Models are kept under the shared folder keyed by a fingerprint of the
-    training rows and the fit settings, so jobs that need the same model fit it
-    once.  Returns (model, vocabulary table, model path).
+    Models lie in ``save_to``, by default in the shared folder, where later
+    sessions find them too.  A table there lists each model, once it is saved in
+    full, with a fingerprint of its training rows and fit settings; rows that
+    changed in any way lead to a new model.  Returns (model, vocabulary table,
+    model path).
     """
     train = _train_rows(spark, data_dir).select("text", "label")
-    base = save_to or (
-        f"{checkpoint_root(spark)}/baitscan/classifier/{C.FIT_SETTINGS}-{C.training_fingerprint(train)}"
-    )
+    training = f"{C.FIT_SETTINGS}-{C.training_fingerprint(train)}"
+    base = save_to or f"{lasting_root(spark)}/baitscan-classifier"
     try:
-        model = PipelineModel.load(f"{base}/model")
-        vocab = spark.read.parquet(f"{base}/vocabulary")
-        return model, vocab, f"{base}/model"
-    except Exception:
-        # Not saved yet, or a run stopped half-way through saving: fit again.
-        pass
-    model, vocab = C.fit_classifier(spark, train)
-    vocab.write.mode("overwrite").parquet(f"{base}/vocabulary")
-    model.write().overwrite().save(f"{base}/model")
-    return model, spark.read.parquet(f"{base}/vocabulary"), f"{base}/model"
+        saved = spark.read.schema(SAVED_MODELS_SCHEMA).parquet(f"{base}/saved")
+        path = saved.filter(F.col("training") == training).agg(F.min("path")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        path = None
+    if path is None:
+        path = f"{base}/{uuid.uuid4().hex}"
+        model, vocab = C.fit_classifier(spark, train)
+        model.save(f"{path}/model")
+        vocab.write.parquet(f"{path}/vocabulary")
+        spark.createDataFrame([(training, path)], SAVED_MODELS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/saved")
+    return PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/vocabulary"), f"{path}/model"
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +257,7 @@ def train_baseline_classifier(spark: SparkSession, data_dir: str, output_dir: st
     train = read_csv(spark, f"{out}/train")
     test = read_csv(spark, f"{out}/test")
     model, _ = C.fit_classifier(spark, train)
-    model.write().overwrite().save(f"{out}/model")
+    model.save(f"{out}/model")
     metrics = E.binary_metrics(C.predict(model, test))
     n_train = train.agg(F.count(F.lit(1))).scalar()
     return metrics.select(
@@ -329,6 +339,10 @@ FROM (
 ) c {"WHERE lo <> hi" if group else ""}"""
 
 
+KEYWORD_INTENTS_SQL = (
+    _rules_scores_sql(False)
+    + "\nSELECT sample_id, claimed_identity, requested_action, urgency_signals, authority_signals FROM action"
+)
 RULES_TEST_SCORES_SQL = _rules_scores_sql(False) + "\nSELECT sample_id, total_score, probability, predicted FROM judged"
 RULES_TEST_SCORES_WITH_LINKS_SQL = (
     _rules_scores_sql(True) + "\nSELECT sample_id, total_score, probability, predicted FROM judged"

@@ -34,6 +34,11 @@ def build_session(master: str | None = None, app_name: str = "baitscan", **conf:
     return builder.getOrCreate()
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The shared folder itself, which later sessions find again; each session's own one lies in it."""
+    return checkpoint_root(spark).rsplit("/", 1)[0]
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``."""
     root = spark.sparkContext.getCheckpointDir()

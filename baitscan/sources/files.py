@@ -38,37 +38,3 @@ def stream_mail_files(spark: SparkSession, path: str, glob: str = "*", files_per
         .load(path)
     )
     return df.select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
-
-
-MBOX_SEPARATOR = "\nFrom "
-
-
-def read_mbox_pieces_splittable(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
-    """Message pieces of mbox archives too large for one task, read in parallel splits.
-
-    The text source cuts the files at every line feed followed by 'From ', so
-    an archive is read by as many tasks as it has splits.  The source keeps a
-    record's bytes as they are (cast to binary, invalid UTF-8 survives), and
-    the consumed 'From ' is put back in front of every piece that does not
-    start with it (so text before an archive's first 'From ' line, which is
-    rare, is read as a message with an envelope line).  Blank pieces are
-    dropped.  Split order within a file is not
-    file order, so pieces are keyed by (path, piece_hash) instead of a
-    position; identical pieces of one archive share a key and are counted by
-    ``copies``.
-    """
-    lines = (
-        spark.read.option("lineSep", MBOX_SEPARATOR)
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .text(path)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("piece"))
-    )
-    starts_with_from = F.substring(F.col("piece"), 1, 5) == F.lit(b"From ")
-    content = F.when(starts_with_from, F.col("piece")).otherwise(F.concat(F.lit(b"From "), F.col("piece")))
-    text = F.decode(F.col("piece"), "ISO-8859-1")
-    pieces = lines.filter(~text.rlike(r"\A[\t\n\x0b\x0c\r\x1c-\x1f ]*\z")).select("path", content.alias("content"))
-    return (
-        pieces.groupBy("path", F.sha2(F.col("content"), 256).alias("piece_hash"))
-        .agg(F.first("content").alias("content"), F.count(F.lit(1)).alias("copies"))
-    )

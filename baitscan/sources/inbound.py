@@ -25,13 +25,13 @@ def spool_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/inbound_mail.parquet"
 
 
-def parsed_deliveries(spool: DataFrame, with_html: bool = False) -> DataFrame:
+def parsed_deliveries(spool: DataFrame, with_html: bool = False, headerless_text: bool = False) -> DataFrame:
     """Every delivery parsed, with ``body_text`` and ``links``; not yet deduplicated.
 
     Parsing before deduplication keeps raw bytes out of the shuffle: the
     dedupe aggregate then moves only the parsed (or scored) columns a job needs.
     """
-    parsed = parse_mail(spread_for_parsing(spool), "raw", with_html=with_html)
+    parsed = parse_mail(spread_for_parsing(spool), "raw", with_html=with_html, headerless_text=headerless_text)
     return with_body_and_links(parsed)
 
 

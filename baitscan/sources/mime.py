@@ -28,7 +28,8 @@ Output of the pass, added to the columns that are passed through:
                  part is not valid UTF-8)
 
 Input that is not mail (empty, or bytes in which the parser finds no header
-and no mbox envelope line) yields sender '' , null headers and an empty body.
+and no mbox envelope line) yields sender '' , null headers and an empty body;
+with ``headerless_text`` its text is the body.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ from pyspark.sql import types as T
 # only the standard library and pyarrow, not an installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PARSE_PARTITIONS = "spark.baitscan.parsePartitions"
 HEADER_FIELDS = ("reply_to", "return_path", "subject", "date")
 _RENDER = email_policy.default
 _HEADER_CLASSES: dict = {}
@@ -214,14 +216,14 @@ def _headers(msg) -> dict:
     return row | {"sender": row["sender"] or ""}
 
 
-def parse_message(raw: bytes | None, with_html: bool = False) -> dict:
+def parse_message(raw: bytes | None, with_html: bool = False, headerless_text: bool = False) -> dict:
     """Parse one message's bytes into the flat fields described above."""
     if not raw or not raw.strip():
         return _blank(with_html, "empty")
     headed = _STARTS_WITH_HEADER.match(raw)
     try:
         msg = message_from_bytes(raw, policy=email_policy.compat32)
-        if not msg.keys() and msg.get_unixfrom() is None:
+        if not headerless_text and not msg.keys() and msg.get_unixfrom() is None:
             return _blank(with_html, "no_header")
         row = _headers(msg)
         row["body_part"], row["body_is_html"], valid = _choose_body(msg)
@@ -265,22 +267,19 @@ def _arrow_type(field: T.StructField) -> pa.DataType:
 
 
 def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan gives fewer partitions.
+    """Round-robin ``df`` over as many partitions as the session setting PARSE_PARTITIONS names.
 
-    Parsing is the costly step, and a table stored as a few large row groups
-    would otherwise be parsed by a few tasks.  When the input already has at
-    least one partition per core (any large table), nothing changes and no
-    shuffle is added.  Streaming inputs are left as they are.
+    Mail is parsed where the scan puts it, without a shuffle, unless the
+    setting is there.  Set it for tables stored as a few large row groups,
+    which a few tasks would parse otherwise.  Streams are left as they are.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df if df.isStreaming or not partitions else df.repartition(int(partitions))
 
 
-def parse_mail(df: DataFrame, raw_col: str = "raw", with_html: bool = False) -> DataFrame:
+def parse_mail(
+    df: DataFrame, raw_col: str = "raw", with_html: bool = False, headerless_text: bool = False
+) -> DataFrame:
     """Add the parsed message fields to ``df``, dropping ``raw_col``.
 
     All other columns pass through unchanged.  Rows stay in their partitions,
@@ -301,7 +300,7 @@ def parse_mail(df: DataFrame, raw_col: str = "raw", with_html: bool = False) ->
             for raw in raws:
                 # Exact repeats usually sit next to each other; parse them once.
                 if parsed is None or raw != previous:
-                    parsed = parse_message(raw, with_html)
+                    parsed = parse_message(raw, with_html, headerless_text)
                     previous = raw
                 rows.append(parsed)
             arrays = [batch.column(batch.schema.get_field_index(n)) for n in keep_names]

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
+from hashlib import sha256
 
 import pyarrow.parquet as pq
+import pytest
 
 from baitscan.plans import archives
 
@@ -55,9 +58,10 @@ def test_eml_scan_one_row_per_path(spark, sf001, scratch):
     rows = pq.read_table(f"{sf001}/eml_files.parquet").to_pylist()
     got = {r.path: r for r in archives.scan_eml_archive(spark, sf001, f"{scratch}/eml").collect()}
     assert set(got) == {r["path"] for r in rows}
+    parsed = {r["path"]: brute.parse(r["content"]) for r in rows}
+    intents = brute.intents({path: (m["subject"], m["body_text"], m["links"]) for path, m in parsed.items()})
     for r in rows:
-        m = brute.parse(r["content"])
-        s = brute.score(brute.intent(m["subject"], m["body_text"], m["links"]))
+        m, s = parsed[r["path"]], brute.score(intents[r["path"]])
         g = got[r["path"]]
         assert (g.sender, g.links, g.total_score, g.risk_level) == (m["sender"], m["links"], s, brute.level(s))
         assert [(a.filename, a.mime_type) for a in g.attachments] == m["attachments"]
@@ -79,28 +83,35 @@ def test_folder_of_eml_files_reads_like_the_export_table(spark, sf0001, scratch)
     assert got == want
 
 
-def test_splittable_mbox_read_matches_the_whole_file_split(spark, odd, scratch):
-    from collections import Counter
-
-    from baitscan.sources.files import read_mbox_pieces_splittable
-
-    rows = pq.read_table(f"{odd}/mbox_archives.parquet").to_pylist()
-    expected = Counter()
-    for i, r in enumerate(rows):
-        path = f"{scratch}/mbox/{i}.mbox"
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        with open(path, "wb") as fh:
-            fh.write(r["content"])
-        for piece in _py_pieces(r["content"]):
-            expected[(f"{i}.mbox", piece)] += 1
-    # small splits force one archive to be read by several tasks
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
-    try:
-        got_rows = read_mbox_pieces_splittable(spark, f"{scratch}/mbox").collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    got = Counter()
-    for r in got_rows:
-        got[(r.path.rsplit("/", 1)[1], bytes(r.content))] += r.copies
-    firsts = {k for k in expected if not k[1].startswith(b"From ")}
-    assert {k: v for k, v in got.items() if k not in firsts} == {k: v for k, v in expected.items() if k not in firsts}
+@pytest.mark.parametrize("size", [1, 3, 40, 5000])
+def test_pieces_do_not_depend_on_where_blocks_end(spark, size):
+    # Made-up archives: one without a first separator, one in CRLF with a copy, one long message, and blanks.
+    first = b"Subject: no envelope\n\nhello\nFrom b Mon Jan 5\nSubject: \xc3\xa9\xff\n\nFrom\n\n From x\nFrom "
+    copy = b"From a Mon Jan 5\r\nSubject: one\r\n\r\nhi\r\n"
+    archives_bytes = {"/a": first, "/b": copy + b"\n" + copy + b"\n" + copy, "/c": b"From c\n\n" + b"long " * 60, "/d": b"\n \n"}
+    rows, block_id = [], 7_000_000_000_000_000_000
+    for path, content in archives_bytes.items():
+        for start in range(0, len(content), size):
+            rows.append((block_id, path, content[start:start + size]))
+            block_id += 1 + start % 3
+    blocks = spark.createDataFrame(rows, "block_id long, path string, content binary").repartition(3)
+    got = Counter((r.path, bytes(r.content)) for r in archives.block_pieces(blocks, stretch=8).collect())
+    assert got == Counter((path, piece) for path, content in archives_bytes.items() for piece in _py_pieces(content))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_scan_of_block_archives(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    contents = {}
+    for r in sorted(pq.read_table(f"{data_dir}/mbox_blocks.parquet").to_pylist(), key=lambda r: r["block_id"]):
+        contents[r["path"]] = contents.get(r["path"], b"") + r["content"]
+    copies = Counter((path, piece) for path, content in contents.items() for piece in _py_pieces(content))
+    parsed = {(path, sha256(piece).hexdigest()): (n, brute.parse(piece)) for (path, piece), n in copies.items()}
+    intents = brute.intents({key: (m["subject"], m["body_text"], m["links"]) for key, (_, m) in parsed.items()})
+    got = {(r.path, r.piece_hash): r for r in archives.scan_large_mbox_archives(spark, data_dir).collect()}
+    assert set(got) == set(parsed) and max(copies.values()) > 1
+    for key, (n, m) in parsed.items():
+        score = brute.score(intents[key])
+        r = got[key]
+        assert (r.n_copies, r.sender, r.subject, r.links) == (n, m["sender"], m["subject"], m["links"])
+        assert (r.total_score, r.risk_level) == (score, brute.level(score))

@@ -28,9 +28,11 @@ def expected(request):
 
     data_dir = f"{data_root()}/{request.param}"
     out = {}
-    for mail_id, r in _first_copies(data_dir).items():
-        m = brute.parse(r["raw"])
-        g = brute.intent(m["subject"], m["body_text"], m["links"])
+    first = _first_copies(data_dir)
+    parsed = {mail_id: brute.parse(r["raw"]) for mail_id, r in first.items()}
+    intents = brute.intents({i: (m["subject"], m["body_text"], m["links"]) for i, m in parsed.items()})
+    for mail_id, r in first.items():
+        m, g = parsed[mail_id], intents[mail_id]
         s = brute.score(g)
         out[mail_id] = dict(m, mailbox=r["mailbox"], intent=g, total_score=s, risk_level=brute.level(s))
     return data_dir, out
