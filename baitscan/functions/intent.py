@@ -87,15 +87,3 @@ def heuristic_intent(text: Column | str, links: Column | str) -> Column:
         authority_signals(text).alias("authority_signals"),
         F.coalesce(_col(links), F.array().cast("array<string>")).alias("payload_targets"),
     )
-
-
-def empty_intent() -> Column:
-    """Intent with null strings and empty lists."""
-    empty = F.array().cast("array<string>")
-    return F.struct(
-        F.lit(None).cast("string").alias("claimed_identity"),
-        F.lit(None).cast("string").alias("requested_action"),
-        empty.alias("urgency_signals"),
-        empty.alias("authority_signals"),
-        empty.alias("payload_targets"),
-    )

@@ -10,14 +10,13 @@ The model minimises 0.5 |w|^2 + sum of log-losses (intercept unpenalised).
 Spark's objective is mean log-loss + regParam / 2 |w|^2, so regParam = 1 / n
 gives the same minimiser.
 
-Term statistics are one explode + aggregate; at most 1,000 vocabulary rows are
+Term statistics are one explode and one aggregate by term; at most 1,000 vocabulary rows are
 brought to the driver to build the vectorizer, and each solver iteration is one
 distributed aggregate.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -41,13 +40,13 @@ def tokens(text: Column | str) -> Column:
 
 def vocabulary(train: DataFrame, text: str = "text", size: int = config.VOCABULARY_SIZE) -> DataFrame:
     """term, term_index, total_count, doc_freq, idf for the ``size`` most frequent terms."""
-    docs = train.select(F.monotonically_increasing_id().alias("_doc"), tokens(text).alias("_tokens"))
     n_docs = train.agg(F.count(F.lit(1))).scalar()
-    per_doc = docs.select("_doc", F.explode("_tokens").alias("term")).groupBy("_doc", "term").agg(
-        F.count(F.lit(1)).alias("tf")
-    )
-    stats = per_doc.groupBy("term").agg(
-        F.sum("tf").cast("bigint").alias("total_count"), F.count(F.lit(1)).cast("bigint").alias("doc_freq")
+    # In a sorted text, a term differs from its predecessor only where it occurs first.
+    docs = train.select(F.array_sort(tokens(text)).alias("_tokens"))
+    terms = docs.select("_tokens", F.posexplode("_tokens").alias("_i", "term"))
+    is_first = ~F.col("term").eqNullSafe(F.get("_tokens", F.col("_i") - 1))
+    stats = terms.select("term", is_first.alias("_first")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("total_count"), F.count_if("_first").alias("doc_freq")
     )
     top = stats.orderBy(F.desc("total_count"), F.asc("term")).limit(size)
     # At most ``size`` rows, so one ordered window is cheap.
@@ -97,12 +96,8 @@ def with_tokens(df: DataFrame, text: str = "text") -> DataFrame:
 
 def sparse_entries(features: str = "features") -> list[Column]:
     """term_indices and values of the non-zero entries, ascending by index."""
-    dense = vector_to_array(F.col(features))
-    pairs = F.filter(F.transform(dense, lambda v, i: F.struct(i.alias("i"), v.alias("v"))), lambda p: p["v"] != 0)
-    return [
-        F.transform(pairs, lambda p: p["i"]).cast("array<int>").alias("term_indices"),
-        F.transform(pairs, lambda p: p["v"]).alias("values"),
-    ]
+    vector = F.unwrap_udt(features)
+    return [vector["indices"].alias("term_indices"), vector["values"].alias("values")]
 
 
 def fit_classifier(
@@ -172,7 +167,3 @@ def training_fingerprint(train: DataFrame, text: str = "text", label: str = "lab
 
 
 FIT_SETTINGS = f"v{config.VOCABULARY_SIZE}-tol1e-10-it500"
-
-
-def sigmoid(x: float) -> float:
-    return 1.0 / (1.0 + math.exp(-x))

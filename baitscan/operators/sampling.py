@@ -9,13 +9,15 @@ independently.  Sizes are exact, not expected values:
   n_test;
 * sample: round(0.7 n) rows, halves to even.
 
-To rank rows without one task per stratum, each stratum is cut into hash
-buckets: counts per (stratum, bucket) form a small table whose running sums
-give each bucket's offset, and rows are ranked only within their bucket.
+No row is ranked but those of one hash bucket per stratum: the bucket's row
+counts tell in which bucket the selected rows end, and the last selected row of
+that bucket is the bound that every other row is compared with.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,25 +26,20 @@ from baitscan import config
 BUCKETS = 1024
 
 
-def _hash(key: str, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), F.col(key))
-
-
-def _ranked(rows: DataFrame, key: str, seed: int) -> DataFrame:
-    """Add ``_rank``: the 1-based position of the row in its stratum's hash order."""
-    h = _hash(key, seed)
-    rows = rows.withColumn("_h", h).withColumn(
-        "_bucket", F.pmod(F.col("_h"), F.lit(BUCKETS))
-    )
+def _last_selected(rows: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Per stratum, the ``_place`` of its last selected row; strata without any have no row."""
     # At most (strata x BUCKETS) rows.
-    buckets = rows.groupBy("_stratum", "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
+    buckets = rows.groupBy("_stratum", "_place._bucket").agg(F.count(F.lit(1)).alias("_bn"))
     running = Window.partitionBy("_stratum").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = buckets.withColumn("_offset", F.coalesce(F.sum("_bn").over(running), F.lit(0))).drop("_bn")
-    within = Window.partitionBy("_stratum", "_bucket").orderBy("_h", key)
-    ranked = rows.join(F.broadcast(offsets), ["_stratum", "_bucket"]).withColumn(
-        "_rank", F.col("_offset") + F.row_number().over(within)
-    )
-    return ranked.drop("_h", "_bucket", "_offset")
+    offsets = buckets.withColumn("_offset", F.coalesce(F.sum("_bn").over(running), F.lit(0)))
+    same = F.col("_stratum").eqNullSafe(F.col("_of"))
+    left = F.col("_quota") - F.col("_offset")
+    ends = offsets.join(F.broadcast(quotas), same).filter((left > 0) & (left <= F.col("_bn")))
+    # One row per stratum.
+    ends = ends.select("_of", F.col("_bucket").alias("_end"), left.alias("_left"))
+    at_end = rows.join(F.broadcast(ends), same & (F.col("_place._bucket") == F.col("_end")))
+    rank = F.row_number().over(Window.partitionBy("_of").orderBy("_place"))
+    return at_end.withColumn("_rank", rank).filter("_rank = _left").select("_of", F.col("_place").alias("_last"))
 
 
 def _quota_table(df: DataFrame, fraction: float, stratified: bool) -> DataFrame:
@@ -50,10 +47,12 @@ def _quota_table(df: DataFrame, fraction: float, stratified: bool) -> DataFrame:
     counts = df.groupBy("_stratum").agg(F.count(F.lit(1)).alias("_ns"))
     everyone = Window.partitionBy()
     n = F.sum("_ns").over(everyone)
+    # A decimal, since 0.7 n in floating point can miss the half that decides the rounding.
+    share = F.lit(Decimal(str(fraction))) * n
     if not stratified:
         # One stratum: round half to even, as Python's round() does.
-        return counts.select("_stratum", F.bround(F.lit(fraction) * n, 0).cast("bigint").alias("_quota"))
-    n_sel = F.ceil(F.lit(fraction) * n)
+        return counts.select(F.col("_stratum").alias("_of"), F.bround(share, 0).cast("bigint").alias("_quota"))
+    n_sel = F.ceil(share).cast("bigint")
     exact = n_sel * F.col("_ns") / n
     base = counts.withColumn("_exact", exact).withColumn("_base", F.floor("_exact")).withColumn(
         "_n_sel", n_sel
@@ -61,7 +60,7 @@ def _quota_table(df: DataFrame, fraction: float, stratified: bool) -> DataFrame:
     short = F.col("_n_sel") - F.sum("_base").over(everyone)
     by_remainder = Window.partitionBy().orderBy(F.desc(F.col("_exact") - F.col("_base")), "_stratum")
     return base.select(
-        "_stratum",
+        F.col("_stratum").alias("_of"),
         (F.col("_base") + F.when(F.row_number().over(by_remainder) <= short, 1).otherwise(0))
         .cast("bigint")
         .alias("_quota"),
@@ -69,12 +68,15 @@ def _quota_table(df: DataFrame, fraction: float, stratified: bool) -> DataFrame:
 
 
 def _split(df: DataFrame, key: str, stratum: Column, fraction: float, stratified: bool, seed: int) -> DataFrame:
-    rows = df.withColumn("_stratum", stratum)
-    ranked = _ranked(rows, key, seed)
-    # One row per stratum; the strata here are class labels.
+    """Add ``_selected``; values of ``key`` are unique."""
+    h = F.xxhash64(F.lit(seed), F.col(key))
+    place = F.struct(F.pmod(h, F.lit(BUCKETS)).alias("_bucket"), h.alias("_h"), F.col(key).alias("_key"))
+    rows = df.withColumn("_stratum", stratum).withColumn("_place", place)
     quotas = _quota_table(rows.select("_stratum"), fraction, stratified)
-    joined = ranked.join(F.broadcast(quotas), "_stratum")
-    return joined.withColumn("_selected", F.col("_rank") <= F.col("_quota")).drop("_stratum", "_rank", "_quota")
+    last = _last_selected(rows.select("_stratum", "_place"), quotas)
+    joined = rows.join(F.broadcast(last), F.col("_stratum").eqNullSafe(F.col("_of")), "left")
+    selected = F.coalesce(F.col("_place") <= F.col("_last"), F.lit(False))
+    return joined.withColumn("_selected", selected).drop("_stratum", "_place", "_of", "_last")
 
 
 def stratified_split(

@@ -7,28 +7,30 @@ from pyspark.sql import functions as F
 
 from baitscan.functions import text as X
 from baitscan.operators import classifier as C
+from baitscan.operators.scan import scan_messages
 from baitscan.plans import inbound, labeled
 
 
 def classify_inbound_mail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classifier probability and verdict for every distinct inbound message."""
     model, _, _ = labeled.fitted(spark, data_dir)
-    msgs = inbound.messages(spark, data_dir, ["mail_id", "subject", "body_text"])
-    texts = msgs.select("mail_id", X.classifier_text("subject", "body_text").alias("text"))
-    return C.predict(model, texts).select("mail_id", "probability", "predicted")
+    mails = inbound.deliveries(spark, data_dir, columns=())
+    texts = mails.select("mail_id", "ingested_at", X.classifier_text("subject", "body_text").alias("text"))
+    return inbound.distinct(C.predict(model, texts), ["mail_id", "probability", "predicted"])
 
 
 def detector_agreement_inbound(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbound messages per (keyword risk level, classifier verdict).
 
-    Both detectors are evaluated on the same deduplicated rows, so no join is
-    needed: the classifier is a narrow transform over the scored table.
+    Both detectors judge each delivery where it is stored, so no join is needed
+    and only their verdicts are shuffled.
     """
     model, _, _ = labeled.fitted(spark, data_dir)
-    scored = inbound.scored(spark, data_dir, ["mail_id", "subject", "body_text", "risk_level"])
-    texts = scored.select("risk_level", X.classifier_text("subject", "body_text").alias("text"))
+    mails = scan_messages(inbound.deliveries(spark, data_dir, columns=()))
+    texts = mails.select(
+        "mail_id", "ingested_at", "risk_level", X.classifier_text("subject", "body_text").alias("text"))
     return (
-        C.predict(model, texts)
+        inbound.distinct(C.predict(model, texts), ["mail_id", "risk_level", "predicted"])
         .groupBy("risk_level", "predicted")
         .agg(F.count(F.lit(1)).alias("n_messages"))
     )

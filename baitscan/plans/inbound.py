@@ -29,7 +29,7 @@ SCORED_COLUMNS = (
 )
 
 
-def _deliveries(
+def deliveries(
     spark: SparkSession, data_dir: str, with_html: bool = False, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Parsed deliveries; only the spool columns in ``columns`` are read and carried past the parse."""
@@ -39,7 +39,7 @@ def _deliveries(
     return parsed_deliveries(spool, with_html=with_html)
 
 
-def _distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per mail_id (earliest ingested_at) with ``columns``."""
     cols = [c for c in columns if c not in ("mail_id", "ingested_at")] + ["ingested_at"]
     out = first_copies(df, key="mail_id", order="ingested_at", columns=cols)
@@ -48,12 +48,12 @@ def _distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def messages(spark: SparkSession, data_dir: str, columns: Sequence[str], with_html: bool = False) -> DataFrame:
     """Distinct parsed messages with the requested columns."""
-    return _distinct(_deliveries(spark, data_dir, with_html, columns), columns)
+    return distinct(deliveries(spark, data_dir, with_html, columns), columns)
 
 
 def intents(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("mail_id", "intent")) -> DataFrame:
     """Distinct messages with their keyword intent."""
-    return _distinct(with_heuristic_intent(_deliveries(spark, data_dir, columns=columns)), columns)
+    return distinct(with_heuristic_intent(deliveries(spark, data_dir, columns=columns)), columns)
 
 
 def scored(
@@ -63,8 +63,8 @@ def scored(
     keep_flags: bool = False,
 ) -> DataFrame:
     """Distinct messages scored with the keyword intent and default weights."""
-    df = with_score(with_heuristic_intent(_deliveries(spark, data_dir, columns=columns)), keep_flags=keep_flags)
-    return _distinct(df, columns)
+    df = with_score(with_heuristic_intent(deliveries(spark, data_dir, columns=columns)), keep_flags=keep_flags)
+    return distinct(df, columns)
 
 
 # --- spool and message projections -------------------------------------------------
@@ -128,8 +128,8 @@ def classifier_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_text(spark: SparkSession, data_dir: str, name: str, expr) -> DataFrame:
-    df = messages(spark, data_dir, ["mail_id", "subject", "body_text"])
-    return df.select("mail_id", expr(X.search_text("subject", "body_text")).alias(name))
+    found = expr(X.search_text("subject", "body_text"))
+    return distinct(deliveries(spark, data_dir, columns=()).withColumn(name, found), ["mail_id", name])
 
 
 def urgency_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +228,7 @@ def merge_into_messages(spark: SparkSession, spool: DataFrame, table_path: str)
     parsed = parsed_deliveries(spool)
     ok = F.assert_true(F.col("sender").isNotNull() & F.col("body_text").isNotNull(), "message without sender or body")
     parsed = parsed.filter(ok.isNull())
-    fresh = _distinct(parsed, MESSAGE_COLUMNS + ("ingested_at",))
+    fresh = distinct(parsed, MESSAGE_COLUMNS + ("ingested_at",))
     fresh.sortWithinPartitions("mail_id").write.mode("append").parquet(table_path)
     return spark.read.parquet(table_path)
 

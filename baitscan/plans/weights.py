@@ -27,10 +27,10 @@ def rescore_with_weight_profiles(spark: SparkSession, data_dir: str) -> DataFram
     Invalid profiles are rejected before any message is scored.
     """
     patterns = W.profile_patterns(W.validate_profiles(profiles(spark, data_dir)))
-    df = with_heuristic_intent(inbound._deliveries(spark, data_dir, columns=["mail_id", "pattern"]))
+    df = with_heuristic_intent(inbound.deliveries(spark, data_dir, columns=["mail_id", "pattern"]))
     flags = R.factor_flags("intent")
     with_pattern = df.withColumn("pattern", W.pattern_bits(flags))
-    msgs = inbound._distinct(with_pattern, ["mail_id", "pattern"])
+    msgs = inbound.distinct(with_pattern, ["mail_id", "pattern"])
     return W.rescore(msgs, patterns)
 
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from baitscan.operators.dedupe import first_copies
 from baitscan.operators.scan import with_body_and_links
 from baitscan.sources.mime import parse_mail, spread_for_parsing
 
@@ -33,8 +32,3 @@ def parsed_deliveries(spool: DataFrame, with_html: bool = False, headerless_text
     """
     parsed = parse_mail(spread_for_parsing(spool), "raw", with_html=with_html, headerless_text=headerless_text)
     return with_body_and_links(parsed)
-
-
-def distinct_messages(parsed: DataFrame, columns=None) -> DataFrame:
-    """One row per mail_id from its earliest-ingested delivery."""
-    return first_copies(parsed, key="mail_id", order="ingested_at", columns=columns)
