@@ -38,7 +38,10 @@ BANDS = (
     (30000, 1.70, 2.56),
     (100000, 1.75, 2.66),
 )
-# The share of a document's chunks that may lie outside their band.
+# The ratio of clean prose goes on rising beyond the last length, so longer texts
+# are measured in equal parts of at most that many bytes.
+PART_BYTES = BANDS[-1][0]
+# The share of a document's parts, and of its chunks, that may lie outside their band.
 MAX_ODD_CHUNKS = 0.2
 
 MEASURES = (
@@ -81,8 +84,11 @@ def measure(text: str, compressor: zstandard.ZstdCompressor) -> tuple:
     lines = [line for line in raw.split(b"\n") if line.strip()]
     repeated = repeated_words(words)
     failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
-    ratio = len(raw) / len(compressor.compress(raw))
-    kept = not failed and bool(in_band(len(raw), ratio))
+    size = -(-len(raw) // max(1, -(-len(raw) // PART_BYTES)))
+    parts = [raw[i : i + size] for i in range(0, len(raw), size)] if raw else [raw]
+    lengths, packed = np.array([(len(part), len(compressor.compress(part))) for part in parts]).T
+    ratio = float(len(raw) / packed.sum())
+    kept = not failed and bool(np.mean(~in_band(lengths, lengths / packed)) <= MAX_ODD_CHUNKS)
     odd = 0.0
     if kept and len(raw) >= 2 * CHUNK_BYTES:
         chunks = [raw[i : i + CHUNK_BYTES] for i in range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES)]
@@ -106,8 +112,8 @@ def quality(text: Column) -> Column:
     """A struct of the measures of one text and the verdict ``kept``.
 
     A null text counts as an empty one, which has no words and is not kept.
-    ``odd_chunks`` is measured on texts of two chunks or more that passed all
-    else.
+    ``ratio`` is that of all parts of a long text together.  ``odd_chunks`` is
+    measured on texts of two chunks or more that passed all else.
     """
 
     def assess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

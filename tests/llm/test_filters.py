@@ -20,9 +20,9 @@ LETTERS = np.array(list("etaoinshrdlu"))
 ODD = [None, "", "\n\n", "   ", "one two three\x1cfour", "a a a a a a a a a a a a", "# * $ % & | < > x y z w"]
 
 
-def prose(rng, n: int) -> str:
+def prose(rng, n: int, power: int = 3) -> str:
     vocabulary = ["".join(rng.choice(LETTERS, rng.integers(2, 9))) for _ in range(9000)]
-    return " ".join(vocabulary[int(9000 * x**3)] for x in rng.random(n))
+    return " ".join(vocabulary[int(9000 * x**power)] for x in rng.random(n))
 
 
 def plain_measures(text: str | None) -> tuple:
@@ -50,6 +50,14 @@ def test_quality_measures_and_verdicts(spark):
     assert [(got[i].base_failed, got[i].kept) for i in (len(texts) - 2, len(texts) - 1)] == [(False, False)] * 2
 
 
+def test_long_prose_is_judged_as_its_parts_are(spark):
+    long = prose(np.random.default_rng(6), 180_000, power=4)
+    noise = "".join(map(chr, np.random.default_rng(7).integers(33, 127, 400_000)))
+    texts = [long[:100_000], long, long[:100_000] + " " + noise, long[:150_000] + " same words again" * 2000]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [row.kept for row in frame.select("doc_id", quality(F.col("text")).getField("kept").alias("kept")).orderBy("doc_id").collect()] == [True, True, False, False]
+
+
 def test_bands_keep_the_documents_labelled_good(spark, sf001):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     judged = [(labels[r.doc_id], r.kept) for r in document_quality(spark, sf001).where("NOT base_failed").collect() if r.doc_id in labels]
