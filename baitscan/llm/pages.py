@@ -43,8 +43,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # These end where the next of their kind, or another block, starts.
 UNCLOSED = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"}}
 
-TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]{0,5000}"|'[^']{0,5000}')*+)>""")
-ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop|hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+UNQUOTED = re.compile(r"""[^<>"']*""")
+# Quoted values of other attributes match as a whole, so that nothing is found inside them.
+ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop|hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?|"[^"]*"|'[^']*'""", re.I)
 
 # A neighbour with more than this share of a page's text is a copy of it and shows no frame.
 COPY = 0.8
@@ -54,6 +56,8 @@ def is_frame(name: str, attributes: str) -> bool:
     if name in FRAME:
         return True
     for key, value in ATTRIBUTE.findall(attributes) if attributes else ():
+        if not key:
+            continue
         words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower())
         if key.lower() == "hidden" or not (FRAME_ROLES if key.lower() == "role" else FRAME_WORDS).isdisjoint(words):
             return True
@@ -64,6 +68,29 @@ def is_main(name: str, attributes: str) -> bool:
     return name in ("article", "main") or "articlebody" in attributes.lower() or 'role="main"' in attributes.lower()
 
 
+def tag_end(page: str, at: int, failed: set[int | str]) -> int:
+    """The place of the ``>`` that ends the tag whose attributes start at ``at``, or -1.
+
+    ``failed`` keeps, for one page, the places from which no end was found and the
+    quotes that do not occur again, so that no part is searched over and over.
+    """
+    passed = []
+    while at not in failed:
+        passed.append(at)
+        at = UNQUOTED.match(page, at).end()
+        mark = page[at : at + 1]
+        if mark == ">":
+            return at
+        if mark not in ('"', "'") or mark in failed:
+            break
+        at = page.find(mark, at + 1) + 1
+        if not at:
+            failed.add(mark)
+            break
+    failed.update(passed)
+    return -1
+
+
 def page_blocks(page: str) -> list[tuple[str, bool, bool]]:
     """The page's blocks of text, in order: text, whether it is frame, whether in an article.
 
@@ -74,6 +101,7 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool]]:
     text: list[str] = []
     stack: list[tuple[str, bool, bool]] = [("", False, False)]
     opened: Counter = Counter()
+    failed: set[int | str] = set()
     at = 0
 
     def end_block() -> None:
@@ -96,11 +124,12 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool]]:
                 break
             continue
         tag = TAG.match(page, start)
-        if not tag:
+        end = tag_end(page, tag.end(), failed) if tag else -1
+        if end < 0:
             text.append("<")
             at = start + 1
             continue
-        at, closing, name, attributes = tag.end(), tag[1], tag[2].lower(), tag[3]
+        at, closing, name, attributes = end + 1, tag[1], tag[2].lower(), page[tag.end() : end]
         if name in HIDDEN and not closing:
             if not attributes.endswith("/"):
                 end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)

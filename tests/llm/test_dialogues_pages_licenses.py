@@ -68,13 +68,19 @@ def test_main_text_of_pages(spark):
     assert extract_main_text(frame.limit(0)).collect() == []
 
 
+def test_attributes_may_be_of_any_length():
+    data = '{"hidden": "<p>no text</p>"}' * 1000
+    blocks = page_blocks(f"<article data-state='{data}'><p>Words<img src=\"data:image/png;base64,{'A' * 90_000}\"> and more</p></article>")
+    assert blocks == [("Words and more", False, True)]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert shared_lines(list("abcbdab"), list("bdcaba")) and len(shared_lines(list("xaxbxc"), list("abc"))) == 3
     assert shared_lines(list("menu12foot"), list("menu9foot")) == {0, 1, 2, 3, 6, 7, 8, 9}
     assert shared_lines([], ["a"]) == set()
 
 
-@pytest.mark.parametrize("part", ["<", "<a '", "<!--", "<div>", "</div>", "<p>x", "<script>", "<b a=\"'", "<a\"", "&", "&#"])
+@pytest.mark.parametrize("part", ["<", "<a '", "<!--", "<div>", "</div>", "<p>x", "<script>", "<b a=\"'", "<a\"", "&", "&#", "<a \"<b' \" '"])
 def test_odd_markup_takes_linear_time(part):
     start = time.perf_counter()
     page_blocks(part * 50_000 + ">")
