@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from baitscan.llm.tables import in_small_batches, table, whole_text
 
-# Elements whose content is no text of the page at all.
-HIDDEN = frozenset("head title script style noscript template svg math iframe object canvas video audio textarea select".split())
+# Elements whose content is no text of the page at all.  A head needs no end tag,
+# and what may stand in it is hidden by itself.
+HIDDEN = frozenset("title script style noscript template svg math iframe object canvas video audio textarea select".split())
 # Elements that hold no part of an article.
 FRAME = frozenset("nav header footer aside form button dialog menu".split())
 FRAME_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
@@ -34,6 +35,8 @@ FRAME_WORDS = frozenset(
     "form header masthead menu modal nav navbar navigation newsletter notice notices overlay pager pagination popup promo recommended "
     "related replies reply share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+# These hold the article, whatever their class says of the page.
+WHOLE = frozenset("html body main article".split())
 # Elements that start and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -56,7 +59,7 @@ def is_frame(name: str, attributes: str) -> bool:
     if name in FRAME:
         return True
     for key, value in ATTRIBUTE.findall(attributes) if attributes else ():
-        if not key:
+        if not key or name in WHOLE and key.lower() in ("class", "id"):
             continue
         words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower())
         if key.lower() == "hidden" or not (FRAME_ROLES if key.lower() == "role" else FRAME_WORDS).isdisjoint(words):

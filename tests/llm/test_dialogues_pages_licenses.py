@@ -74,6 +74,11 @@ def test_attributes_may_be_of_any_length():
     assert blocks == [("Words and more", False, True)]
 
 
+@pytest.mark.parametrize("start", ["<head><title>T</title><body class='home no-sidebar'>", "<html class='no-cookies'><head><meta name=a><script>x</script><main id=comments>"])
+def test_pages_keep_their_text_whatever_the_class_of_the_whole(start):
+    assert [text for text, frame, _ in page_blocks(f"{start}<nav>Menu</nav><article class='post comments-open'><p>Words</article>") if not frame] == ["Words"]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert shared_lines(list("abcbdab"), list("bdcaba")) and len(shared_lines(list("xaxbxc"), list("abc"))) == 3
     assert shared_lines(list("menu12foot"), list("menu9foot")) == {0, 1, 2, 3, 6, 7, 8, 9}
