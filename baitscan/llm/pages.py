@@ -1,8 +1,8 @@
 """The main text of web pages, by comparing pages that lie close together.
 
 Pages of one host share a frame: menus, footers, notices.  Sorted by host and
-URL path, each page is aligned line by line with its nearest neighbour, and the
-lines they share are deleted.  Markup decides what comparison cannot: elements
+URL path, each page is aligned line by line with the nearest one that is no copy of
+it, and the lines they share are deleted.  Markup decides what comparison cannot: elements
 made for other things than the article go even where they differ from page to
 page, and an article element keeps its lines even where another page quotes them.
 """
@@ -10,7 +10,9 @@ page, and an article element keeps its lines even where another page quotes them
 from __future__ import annotations
 
 import html
+import pickle
 import re
+import tempfile
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -51,7 +53,7 @@ UNQUOTED = re.compile(r"""[^<>"']*""")
 # Quoted values of other attributes match as a whole, so that nothing is found inside them.
 ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop|hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?|"[^"]*"|'[^']*'""", re.I)
 
-# A neighbour with more than this share of a page's text is a copy of it and shows no frame.
+# Pages that share more than this part of the longer one's text are copies and show no frame.
 COPY = 0.8
 
 
@@ -190,12 +192,16 @@ def shared_lines(lines: list[str], others: list[str]) -> set[int]:
     return found
 
 
+def are_copies(page: list[tuple[str, bool, bool]], other: list[tuple[str, bool, bool]]) -> bool:
+    lines, others = ([text for text, _, _ in blocks] for blocks in (page, other))
+    longer = max(sum(map(len, lines)), sum(map(len, others)))
+    return sum(len(lines[i]) for i in shared_lines(lines, others)) > COPY * longer
+
+
 def main_text(blocks: list[tuple[str, bool, bool]], neighbour: list[tuple[str, bool, bool]] | None) -> tuple[str, int]:
     """The page's main text, one block per line, and how many lines it shares with ``neighbour``."""
     lines = [text for text, _, _ in blocks]
     shared = shared_lines(lines, [text for text, _, _ in neighbour]) if neighbour else set()
-    if sum(len(lines[i]) for i in shared) > COPY * sum(map(len, lines)):
-        shared = set()
     article = any(main and not frame for _, frame, main in blocks)
     keep = [text for i, (text, frame, main) in enumerate(blocks) if not frame and (main if article else i not in shared)]
     return "\n".join(keep), len(shared)
@@ -205,9 +211,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_shared of every row of ``pages``.
 
     Uses the columns page_id, url and html.  A null html is empty and gives an
-    empty text.  The neighbour is the page before or after in the order of host
-    and path, whichever has the longer path in common; a page alone on its host,
-    or without URL, is judged by its markup only.  Large hosts spread over many
+    empty text.  The neighbour is the nearest page before or after in the order of
+    host and path that is no copy, whichever has the longer path in common; a page
+    without such a neighbour, or without URL, is judged by its markup only.  Large hosts spread over many
     tasks, in each of which the pages follow each other by URL.
     """
 
@@ -222,12 +228,33 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             return len(commonprefix([page[3], other[3]])) if same else -1
 
         def texts() -> Iterator[tuple]:
-            before, page = None, None
-            for after in chain(rows(), [None]):
-                if page:
-                    near = max((before, after), key=lambda other: close(page, other))
-                    yield (*page[:2], *main_text(page[4], near[4] if close(page, near) >= 0 else None))
-                before, page = page, after
+            # Copies at the start of a host wait on disk for the first page that differs.
+            with tempfile.TemporaryFile() as waiting:
+
+                def waited(other: tuple | None) -> Iterator[tuple]:
+                    end = waiting.tell()
+                    waiting.seek(0)
+                    while waiting.tell() < end:
+                        page = pickle.load(waiting)
+                        yield (*page[:2], *main_text(page[4], other and other[4]))
+                    waiting.seek(0)
+                    waiting.truncate()
+
+                before, page = None, None
+                for after in chain(rows(), [None]):
+                    if page:
+                        follows = close(page, after) >= 0
+                        differs = follows and not are_copies(page[4], after[4])
+                        near = [other for other, usable in ((before, before and not are_copies(page[4], before[4])), (after, differs)) if usable]
+                        if near or not follows:
+                            other = max(near, key=lambda other: close(page, other), default=None)
+                            yield (*page[:2], *main_text(page[4], other and other[4]))
+                        else:
+                            pickle.dump(page, waiting)
+                        if waiting.tell() and (differs or not follows):
+                            yield from waited(after if differs else None)
+                        before = page if differs else before if follows else None
+                    page = after
 
         def batch_of(found: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*found), types)], ["page_id", "url", "text", "n_shared"])

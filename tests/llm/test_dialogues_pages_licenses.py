@@ -68,6 +68,16 @@ def test_main_text_of_pages(spark):
     assert extract_main_text(frame.limit(0)).collect() == []
 
 
+def test_copies_and_short_pages_lose_the_frame_too(spark):
+    frame = "<div>Our site since 1999</div><p>{}</p><div>Call us today</div>"
+    long = "Many words that only this page of the site has, and no other one"
+    rows = [(1, "a", "x/1", long), (2, "a", "x/2", long), (3, "a", "x/3", long[::-1]), (4, "a", "x/4", long[::-1]), (5, "b", "1", "Hi"), (6, "b", "2", long), (7, "c", "1", long), (8, "c", "2", long)]
+    pages = spark.createDataFrame([(i, f"https://{host}.example.com/{path}", page(frame.format(text))) for i, host, path, text in rows], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(pages.coalesce(1)).collect()}
+    alone = f"Our site since 1999\n{long}\nCall us today"
+    assert got == {i: text if host != "c" else alone for i, host, _, text in rows}
+
+
 def test_attributes_may_be_of_any_length():
     data = '{"hidden": "<p>no text</p>"}' * 1000
     blocks = page_blocks(f"<article data-state='{data}'><p>Words<img src=\"data:image/png;base64,{'A' * 90_000}\"> and more</p></article>")
