@@ -78,22 +78,31 @@ def repeated_words(words: list[bytes]) -> int:
     return int(np.count_nonzero(np.cumsum(change)))
 
 
+def equal_parts(raw: bytes, most: int) -> list[bytes]:
+    """``raw`` as the fewest parts of about equal size that have at most ``most`` bytes each."""
+    size = -(-len(raw) // max(1, -(-len(raw) // most)))
+    return [raw[i : i + size] for i in range(0, len(raw), size)] if raw else [raw]
+
+
+def odd_share(parts: list[bytes], compressor: zstandard.ZstdCompressor) -> tuple[float, int]:
+    """The share of parts outside the band of their length, and the compressed size of all."""
+    lengths, packed = np.array([(len(part), len(compressor.compress(part))) for part in parts]).T
+    return float(np.mean(~in_band(lengths, lengths / packed))), int(packed.sum())
+
+
 def measure(text: str, compressor: zstandard.ZstdCompressor) -> tuple:
     raw = text.encode()
     words = raw.split()  # bytes split at ASCII white space only
     lines = [line for line in raw.split(b"\n") if line.strip()]
     repeated = repeated_words(words)
     failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
-    size = -(-len(raw) // max(1, -(-len(raw) // PART_BYTES)))
-    parts = [raw[i : i + size] for i in range(0, len(raw), size)] if raw else [raw]
-    lengths, packed = np.array([(len(part), len(compressor.compress(part))) for part in parts]).T
-    ratio = float(len(raw) / packed.sum())
-    kept = not failed and bool(np.mean(~in_band(lengths, lengths / packed)) <= MAX_ODD_CHUNKS)
+    odd_parts, packed = odd_share(equal_parts(raw, PART_BYTES), compressor)
+    kept = not failed and odd_parts <= MAX_ODD_CHUNKS
     odd = 0.0
     if kept and len(raw) >= 2 * CHUNK_BYTES:
-        chunks = [raw[i : i + CHUNK_BYTES] for i in range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-        ratios = np.array([CHUNK_BYTES / len(compressor.compress(chunk)) for chunk in chunks])
-        odd = float(np.mean(~in_band(np.full(len(chunks), CHUNK_BYTES), ratios)))
+        # Noise that two chunks share lies in one of those that start half a chunk later.
+        shifted = raw[CHUNK_BYTES // 2 : -CHUNK_BYTES // 2]
+        odd = max(odd_share(equal_parts(part, CHUNK_BYTES), compressor)[0] for part in (raw, shifted))
         kept = odd <= MAX_ODD_CHUNKS
     return (
         len(words),
@@ -102,7 +111,7 @@ def measure(text: str, compressor: zstandard.ZstdCompressor) -> tuple:
         len(lines) - len(set(lines)),
         repeated,
         failed,
-        ratio,
+        len(raw) / packed,
         odd,
         kept,
     )
@@ -113,7 +122,8 @@ def quality(text: Column) -> Column:
 
     A null text counts as an empty one, which has no words and is not kept.
     ``ratio`` is that of all parts of a long text together.  ``odd_chunks`` is
-    measured on texts of two chunks or more that passed all else.
+    measured on texts of two chunks or more that passed all else, whose every part
+    lies in some chunk.
     """
 
     def assess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -124,18 +124,28 @@ def load_encoder(path: str) -> Encoder:
 
         special = {token["content"]: token["id"] for token in added}
         model = tiktoken.Encoding(path, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        return Encoder(lambda texts: [model.encode_to_numpy(text, allowed_special="all") for text in texts], cuts=True)
 
+        def encode(text: str) -> np.ndarray:
+            # Its pattern search gives up on very long white space, which no place to cut divides.
+            return model.encode_to_numpy(text, allowed_special="all") if len(text) <= 2 * PIECE_CHARS else library_encode(path, [text])[0]
+
+        return Encoder(lambda texts: [encode(text) for text in texts], cuts=True)
+    return Encoder(lambda texts: library_encode(path, texts), cuts=False)
+
+
+@lru_cache(maxsize=2)
+def load_library(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     import tokenizers
 
     library = tokenizers.Tokenizer.from_file(path)
     library.no_truncation()
     library.no_padding()
-    return Encoder(
-        lambda texts: [np.array(found.ids, np.uint32) for found in library.encode_batch_fast(texts, add_special_tokens=False)],
-        cuts=False,
-    )
+    return library
+
+
+def library_encode(path: str, texts: list[str]) -> list[np.ndarray]:
+    return [np.array(found.ids, np.uint32) for found in load_library(path).encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def count_tokens(texts: DataFrame, tokenizer: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -65,6 +67,18 @@ def test_bands_keep_the_documents_labelled_good(spark, sf001):
     assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.6 * len(bad)
 
 
+def test_noise_fails_a_text_wherever_it_stands(spark, sf001):
+    # The noise is made up for this test.
+    good = spark.read.parquet(f"{sf001}/documents.parquet").where("length(text) BETWEEN 800 AND 3000 AND lang = 'en'").select("doc_id", "text")
+    texts = [row.text for row in good.join(document_quality(spark, sf001).where("kept"), "doc_id").orderBy("doc_id").limit(60).collect()]
+    joined = [" ".join(texts[i : i + 6]) for i in range(0, 60, 6)]
+    noise = "".join(random.Random(7).choices(string.printable[:94], k=3900))
+    kept = lambda rows: [row.kept for row in spark.createDataFrame(rows, "text string").select(quality(F.col("text")).getField("kept").alias("kept")).collect()]
+    clean = [text for text, good in zip(joined, kept([(text,) for text in joined])) if good]
+    assert len(clean) >= 5
+    assert not any(kept([(text[:at] + " " + noise + " " + text[at:],) for text in clean for at in (0, len(text) // 2, len(text))]))
+
+
 def test_good_documents_keep_their_columns(spark):
     rows = [(1, prose(np.random.default_rng(2), 12), "x"), (2, "short", None), (None, None, None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, kept string")

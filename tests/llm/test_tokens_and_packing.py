@@ -42,6 +42,15 @@ def test_counts_equal_those_of_the_library(spark, name):
     assert count_tokens(spark.createDataFrame([], SCHEMA), path).collect() == []
 
 
+@pytest.mark.parametrize("blank", [" ", "\t", "\n", "\r\n"])
+def test_very_long_white_space_is_encoded_as_the_library_does(blank):
+    path = os.path.join(FOLDER, "byte_bpe_50k.json")
+    text = "before" + blank * (2_000_000 // len(blank)) + "after it"
+    want = tokenizers.Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert load_encoder(path).ids(text).tolist() == want
+    assert load_encoder(path).lengths(["", text]).tolist() == [0, len(want)]
+
+
 def test_fullest_bin_leaves_the_least_slack():
     assert fullest_bin({6: 1, 5: 1, 4: 2, 3: 1}, 10) == {6: 1, 4: 1}
     assert fullest_bin({3: 5}, 10) == {3: 3}
