@@ -114,6 +114,9 @@ LINK_PATTERN = r"(?U)https?://[^\s\x{1c}-\x{1f}<>\"{}|\\^`\[\]]+"
 HTML_BLOCK_PATTERN = r"(?isU)<(script|style)[^>]*>.*?</\1>"
 HTML_BREAK_PATTERN = r"(?iU)<br[\s\x{1c}-\x{1f}]*/?>"
 HTML_TAG_PATTERN = r"<[^>]+>"
+# Put behind the '<' of a script or style tag that is never closed, until tags are
+# removed: a code point that no text uses.
+OPEN_BLOCK_MARK = "\ufdd0"
 
 # Classifier tokens: maximal runs of two or more Unicode letters, digits or
 # underscores.

@@ -27,7 +27,8 @@ def html_to_text(html: Column | str) -> Column:
     tail = F.substring_index(html, ">", -1)
     text = F.regexp_replace(F.left(html, F.length(html) - F.length(tail)), config.HTML_BLOCK_PATTERN, "")
     text = F.regexp_replace(text, config.HTML_BREAK_PATTERN, "\n")
-    return F.concat(F.regexp_replace(text, config.HTML_TAG_PATTERN, ""), tail)
+    text = F.replace(F.regexp_replace(text, config.HTML_TAG_PATTERN, ""), F.lit(f"<{config.OPEN_BLOCK_MARK}"), F.lit("<"))
+    return F.concat(text, tail)
 
 
 def body_text(body_part: Column | str = "body_part", body_is_html: Column | str = "body_is_html") -> Column:

@@ -46,6 +46,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from baitscan.config import OPEN_BLOCK_MARK
+
 # Ship this module's functions to Python workers by value, so executors need
 # only the standard library and pyarrow, not an installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -109,7 +111,7 @@ def _without_open_blocks(html: str) -> str:
     for kind, closing in _BLOCK_ENDS.items():
         last = max((found.start() for found in closing.finditer(html)), default=0)
         start = html.rfind(">", 0, last) + 1
-        html = html[:start] + re.sub(f"<(?={kind})", "<\x01", html[start:end], flags=re.IGNORECASE) + html[end:] if end > start else html
+        html = html[:start] + re.sub(f"<(?={kind})", f"<{OPEN_BLOCK_MARK}", html[start:end], flags=re.IGNORECASE) + html[end:] if end > start else html
         end = html.rfind(">")
     return html
 

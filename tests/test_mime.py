@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 from baitscan.operators.scan import with_body_and_links
 from baitscan.sources.mime import parse_mail, parse_message
 
@@ -43,6 +46,20 @@ def test_html_first_part_wins_and_is_stripped(spark):
     assert row.links == []  # the href target is lost with the tags
 
 
+def test_malformed_html_is_stripped_in_three_steps(spark):
+    # Made-up fragments, joined at random.
+    parts = ["<script", "<style", "<STYLE>", ">", "</script>", "</style>", "</Script>", "<br", "<br>", "/>", "<", "</", "x", " ", "\n", "é"]
+    rng = random.Random(11)
+    pages = ["a" + "".join(rng.choices(parts, k=rng.randint(1, 14))) + "z" for _ in range(4000)]
+
+    def stripped(html: str) -> str:
+        html = re.sub(r"<(script|style)[^>]*>.*?</\1>", "", html, flags=re.I | re.S)
+        return re.sub(r"<[^>]+>", "", re.sub(r"<br\s*/?>", "\n", html, flags=re.I))
+
+    raws = [mailkit.multipart([("text/html", mailkit.b64(page.encode()), {"Content-Transfer-Encoding": "base64"})]) for page in pages]
+    assert [row.body_text for row in _parse_rows(spark, raws)] == [stripped(page) for page in pages]
+
+
 def test_empty_plain_part_is_skipped(spark):
     raw = mailkit.multipart([("text/plain", "", {}), ("text/plain", "second https://x.example.org/a).", {})])
     row = _parse_rows(spark, [raw])[0]
