@@ -21,7 +21,9 @@ from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -75,3 +77,42 @@ def call_model(
             yield pd.DataFrame(log, columns=names)
 
     return prompts.select(key, prompt_col).repartition(tasks).mapInPandas(run, schema)
+
+
+def known_replies(spark: SparkSession, path: str) -> DataFrame:
+    """prompt_key and response of every prompt that ``ask_once`` has asked, null where every try failed."""
+    try:
+        asked = spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        asked = spark.createDataFrame([], "prompt_key string, response string")
+    return asked.groupBy("prompt_key").agg(F.max("response").alias("response"))
+
+
+def ask_once(
+    prompts: DataFrame,
+    model_factory: ModelFactory,
+    path: str,
+    prompts_per_task: int = 100,
+    ask_failed_again: bool = False,
+    max_attempts: int = 3,
+    **call_options,
+) -> DataFrame:
+    """Ask the prompts that have no reply in the table at ``path``, and return all replies in it.
+
+    ``prompts`` has prompt_key and prompt, one row each.  Every task adds its
+    replies to the table when it ends, while the others go on, so a run that is
+    stopped loses no more than the tasks at work (on stores whose committer
+    publishes files only at the end of a job, all replies since its start).
+    Prompts that failed at every try are not asked again unless told so.
+    """
+    spark = prompts.sparkSession
+    known = known_replies(spark, path)
+    left = prompts.join(known.where("response IS NOT NULL") if ask_failed_again else known, "prompt_key", "left_anti")
+    tasks = -(-left.count() // prompts_per_task)
+    if tasks:
+        log = call_model(left, model_factory, key="prompt_key", max_attempts=max_attempts, partitions=tasks, **call_options)
+        outcome = log.where(F.col("response").isNotNull() | (F.col("attempt") == max_attempts)).select("prompt_key", "response")
+        outcome.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path)
+    return known_replies(spark, path)
