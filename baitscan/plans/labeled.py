@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from baitscan import config as K
 from baitscan.operators import classifier as C
 from baitscan.operators import evaluation as E
+from baitscan.operators.comparison import difference_intervals, tuned_weights
 from baitscan.operators.sampling import seeded_sample, stratified_split as split_rows
-from baitscan.operators.scan import scan_messages
+from baitscan.operators.scan import scan_messages, with_factor_flags, with_heuristic_intent
 from baitscan.session import job_folder, lasting_root
 from baitscan.sources.labeled import (
     labeled_path,
@@ -248,6 +249,32 @@ def evaluate_detectors(spark: SparkSession, data_dir: str, output_path: str | No
     return spark.read.parquet(out)
 
 
+def detector_difference_intervals(spark: SparkSession, data_dir: str, seed: int = K.DEFAULT_SEED) -> DataFrame:
+    """95% intervals of both detectors' metrics on the test rows, and of the differences between them."""
+    model, _, _ = fitted(spark, data_dir)
+    by_classifier = C.predict(model, _test_rows(spark, data_dir).select("text", "label")).select("text", "label", F.col("predicted").alias("classifier"))
+    judged = rules_judgement(by_classifier).withColumnRenamed("predicted", "rules")
+    return difference_intervals(judged, "classifier", "rules", seed=seed)
+
+
+def tune_factor_weights(spark: SparkSession, data_dir: str, profiles_path: str | None = None) -> DataFrame:
+    """The factor weights that separate the training rows best, beside the defaults, with their F1.
+
+    Both are written to ``profiles_path`` as weight profiles (profile, factor,
+    weight), which mail can be scored with.
+    """
+    out = profiles_path or f"{job_folder(spark, 'tuned_weights')}/profiles"
+    lifted = with_heuristic_intent(lift(corpus(spark, data_dir).select("dataset", "label", "text"), "text", with_links=True))
+    rows = [
+        (name, factor, weight, train, test)
+        for name, weights, train, test in tuned_weights(with_factor_flags(lifted))
+        for factor, weight in weights.items()
+    ]
+    tuned = spark.createDataFrame(rows, "profile string, factor string, weight int, f1_train double, f1_test double")
+    tuned.select("profile", "factor", "weight").write.parquet(out)
+    return tuned
+
+
 def train_baseline_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split 70/30 by label, write both sets as CSV, fit on the training set, report test metrics."""
     out = output_dir or job_folder(spark, "baseline_classifier")
