@@ -13,16 +13,16 @@ spread over tasks by (path, msg_index), so one very large archive does not
 leave all its parsing to a single task.
 
 Archives too large for one row are stored as consecutive byte blocks.  Those are
-joined and cut in stretches of BLOCK_STRETCH block ids, and only the text at the
+joined and cut in stretches of at most STRETCH_BYTES, and only the text at the
 stretches' ends is brought together to find the messages that cross them.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from baitscan.operators.dedupe import parsed_if_new
 from baitscan.operators.scan import scan_messages, with_body_and_links
 from baitscan.session import job_folder, stored
 from baitscan.sources.mime import parse_mail, spread_for_parsing
@@ -32,7 +32,7 @@ MESSAGE_COLUMNS = (
 )
 SCORED_COLUMNS = ("sender", "subject", "links", "total_score", "risk_level", "factors")
 
-BLOCK_STRETCH = 256
+STRETCH_BYTES = 1 << 23
 MBOX_CUT = r"\n(?=From )"
 BLANK_PIECE = r"\A[\t\n\x0b\x0c\r\x1c-\x1f ]*\z"
 
@@ -77,15 +77,19 @@ def _joined_text(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.array_join(F.transform(parts, lambda part: part["text"]), "").alias("text"))
 
 
-def block_pieces(blocks: DataFrame, stretch: int = BLOCK_STRETCH) -> DataFrame:
-    """The message pieces (path, content) of archives stored as blocks (path, block_id, content).
+def block_pieces(blocks: DataFrame, stretch: int | None = None) -> DataFrame:
+    """The message pieces (path, msg_index, content) of archives stored as blocks (path, block_id, content).
 
-    Each stretch of ``stretch`` block ids is joined and cut on its own.  What
-    lies between two cuts of a stretch is a whole piece.  The text before its
-    first cut and after its last one may go on in the neighbouring stretches, so
-    these ends are joined with the ends they touch and cut again, which also
-    finds separators that the stretches' borders divide.
+    Each stretch of ``stretch`` block ids, by default as many as the largest block
+    allows, is joined and cut on its own.  What lies between two cuts of a stretch
+    is a whole piece.  The text before its first cut and after its last one may go
+    on in the neighbouring stretches, so these ends are joined with the ends they
+    touch and cut again, which also finds separators that the stretches' borders
+    divide.  Pieces are numbered in file order from the sums of each stretch.
     """
+    if stretch is None:
+        largest = blocks.agg(F.max(F.octet_length("content"))).first()[0] or 1
+        stretch = max(1, STRETCH_BYTES // max(1, largest))
     text = blocks.select(
         "path", "block_id", F.floor(F.col("block_id") / F.lit(stretch)).alias("stretch"),
         F.decode("content", "ISO-8859-1").alias("text"),
@@ -93,22 +97,29 @@ def block_pieces(blocks: DataFrame, stretch: int = BLOCK_STRETCH) -> DataFrame:
     cut = _joined_text(text, ["path", "stretch"], "block_id").withColumn("parts", F.split("text", MBOX_CUT, -1))
     cut = stored(cut.select("path", "stretch", "parts"), "mbox_stretches")
     last = F.size("parts") - 1
-    whole = cut.select("path", F.explode(F.slice("parts", F.lit(2), F.greatest(last - 1, F.lit(0)))).alias("piece"))
+    filled = lambda parts: F.filter(parts, lambda part: ~part.rlike(BLANK_PIECE)).alias("pieces")
+    whole = cut.select("path", "stretch", F.lit(1).alias("place"), filled(F.slice("parts", F.lit(2), F.greatest(last - 1, F.lit(0)))))
 
     # One small row per stretch tells which run of touching ends its first end belongs to.
-    before = Window.partitionBy("path").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda order: Window.partitionBy("path").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     runs = cut.select("path", "stretch", (last > 0).cast("int").alias("is_cut"))
-    runs = runs.select("path", "stretch", F.coalesce(F.sum("is_cut").over(before), F.lit(0)).alias("run"))
+    runs = runs.select("path", "stretch", F.coalesce(F.sum("is_cut").over(before(["stretch"])), F.lit(0)).alias("run"))
     first_end = F.struct(F.lit(0).alias("later"), F.element_at("parts", 1).alias("text"))
     last_end = F.struct(F.lit(1).alias("later"), F.element_at("parts", -1).alias("text"))
     ends = cut.select("path", "stretch", F.explode(
         F.when(last > 0, F.array(first_end, last_end)).otherwise(F.array(first_end))).alias("end"))
     ends = ends.join(runs, ["path", "stretch"]).select(
         "path", (F.col("run") + F.col("end.later")).alias("run"), "stretch", F.col("end.text").alias("text"))
-    crossing = _joined_text(ends, ["path", "run"], "stretch").select(
-        "path", F.explode(F.split("text", MBOX_CUT, -1)).alias("piece"))
-    pieces = whole.unionByName(crossing).filter(~F.col("piece").rlike(BLANK_PIECE))
-    return pieces.select("path", F.encode("piece", "ISO-8859-1").alias("content"))
+    # A run of ends starts after the whole pieces of its first stretch; only an archive's first run starts before.
+    firsts = ends.groupBy("path", "run").agg(F.min("stretch").alias("stretch"))
+    crossing = _joined_text(ends, ["path", "run"], "stretch").join(firsts, ["path", "run"]).select(
+        "path", "stretch", F.when(F.col("run") > 0, 2).otherwise(0).alias("place"), filled(F.split("text", MBOX_CUT, -1)))
+
+    listed = stored(whole.unionByName(crossing), "mbox_pieces")
+    sizes = listed.select("path", "stretch", "place", F.size("pieces").alias("n"))
+    starts = sizes.select("path", "stretch", "place", F.coalesce(F.sum("n").over(before(["stretch", "place"])), F.lit(0)).alias("start"))
+    numbered = listed.join(starts, ["path", "stretch", "place"]).select("path", "start", F.posexplode("pieces").alias("i", "piece"))
+    return numbered.select("path", (F.col("start") + F.col("i")).cast("int").alias("msg_index"), F.encode("piece", "ISO-8859-1").alias("content"))
 
 
 # --- .eml --------------------------------------------------------------------------------
@@ -131,16 +142,11 @@ def ingest_eml_messages(spark: SparkSession, data_dir: str, table_path: str | No
     """Parse exported files that the messages table does not hold yet, and add them, keyed by path.
 
     The table itself tells which files were ingested, so a run after a stop, or
-    after the export grew in any way, parses the new files only.
+    after the export grew in any way, adds the new files only.
     """
     table_path = table_path or f"{job_folder(spark, 'ingest_eml_messages')}/table"
     files = _table(spark, data_dir, "eml_files").select("path", "content")
-    try:
-        files = files.join(spark.read.parquet(table_path).select("path"), "path", "left_anti")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-    parse_files(spread_for_parsing(files)).write.mode("append").parquet(table_path)
+    parsed_if_new(files, "path", table_path, lambda new: parse_files(spread_for_parsing(new))).write.mode("append").parquet(table_path)
     return spark.read.parquet(table_path)
 
 
@@ -165,11 +171,18 @@ def scan_mbox_archive(spark: SparkSession, data_dir: str, output_path: str | Non
     return spark.read.parquet(out)
 
 
+def ingest_large_mbox_messages(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Parse every message of archives stored as blocks; write the table keyed by (path, msg_index), in file order."""
+    out = output_path or job_folder(spark, "ingest_large_mbox_messages")
+    pieces = block_pieces(_table(spark, data_dir, "mbox_blocks")).repartition("path", "msg_index")
+    parse_files(pieces, ("path", "msg_index")).sortWithinPartitions("path", "msg_index").write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def scan_large_mbox_archives(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Score the messages of archives stored as blocks; write one row per distinct message of an archive.
 
-    Messages are known by the hash of their bytes, since a position in so large
-    an archive would take a count of everything before it.
+    Messages are known by the hash of their bytes, which copies share.
     """
     out = output_path or job_folder(spark, "scan_large_mbox_archives")
     pieces = block_pieces(_table(spark, data_dir, "mbox_blocks"))

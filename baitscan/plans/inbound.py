@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from baitscan import config
 from baitscan.functions import intent as I
 from baitscan.functions import text as X
 from baitscan.operators import reports as R
-from baitscan.operators.dedupe import first_copies
+from baitscan.operators.dedupe import first_copies, parsed_if_new
 from baitscan.operators.scan import with_heuristic_intent, with_score
 from baitscan.session import job_folder
 from baitscan.sources.inbound import parsed_deliveries, read_spool, spool_path
@@ -216,16 +215,11 @@ def merge_into_messages(spark: SparkSession, spool: DataFrame, table_path: str)
     """Parse ``spool`` and add its messages to the table at ``table_path``, keyed by mail_id.
 
     Within the run each mail_id keeps its earliest-ingested delivery; a mail_id
-    already in the table is left as it is and not parsed again, so re-running over the same or a
+    already in the table is left as it is, so re-running over the same or a
     longer prefix of the spool (which lands in ingested_at order) adds only new
     messages.  Every parsed message must have a sender and a body.
     """
-    try:
-        spool = spool.join(spark.read.parquet(table_path).select("mail_id"), "mail_id", "left_anti")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-    parsed = parsed_deliveries(spool)
+    parsed = parsed_if_new(spool, "mail_id", table_path, parsed_deliveries)
     ok = F.assert_true(F.col("sender").isNotNull() & F.col("body_text").isNotNull(), "message without sender or body")
     parsed = parsed.filter(ok.isNull())
     fresh = distinct(parsed, MESSAGE_COLUMNS + ("ingested_at",))

@@ -10,6 +10,7 @@ from hashlib import sha256
 import pyarrow.parquet as pq
 import pytest
 
+from baitscan.operators import dedupe
 from baitscan.plans import archives
 
 from . import brute
@@ -95,8 +96,37 @@ def test_pieces_do_not_depend_on_where_blocks_end(spark, size):
             rows.append((block_id, path, content[start:start + size]))
             block_id += 1 + start % 3
     blocks = spark.createDataFrame(rows, "block_id long, path string, content binary").repartition(3)
-    got = Counter((r.path, bytes(r.content)) for r in archives.block_pieces(blocks, stretch=8).collect())
-    assert got == Counter((path, piece) for path, content in archives_bytes.items() for piece in _py_pieces(content))
+    want = {(path, i, piece) for path, content in archives_bytes.items() for i, piece in enumerate(_py_pieces(content))}
+    for stretch in (8, None):
+        got = [(r.path, r.msg_index, bytes(r.content)) for r in archives.block_pieces(blocks, stretch).collect()]
+        assert len(got) == len(want) and set(got) == want
+
+
+def test_archives_in_blocks_give_the_same_messages_as_whole_ones(spark, odd, tmp_path, monkeypatch):
+    whole = pq.read_table(f"{odd}/mbox_archives.parquet").to_pylist()
+    rows = [(r["path"], r["content"][start:start + size]) for i, r in enumerate(whole) for size in (700 + 311 * i,) for start in range(0, len(r["content"]), size)]
+    blocks = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "block_id long, path string, content binary")
+    blocks.write.parquet(str(tmp_path / "mbox_blocks.parquet"))
+    monkeypatch.setattr(archives, "STRETCH_BYTES", 20_000)
+    by_place = lambda df: sorted(map(tuple, df.collect()), key=lambda r: r[:2])
+    assert by_place(archives.ingest_large_mbox_messages(spark, str(tmp_path))) == by_place(archives.ingest_mbox_messages(spark, odd))
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 0])
+def test_ingest_moves_no_raw_mail(spark, odd, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(dedupe, "BROADCAST_KEYS", limit)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        files = spark.read.parquet(f"{odd}/eml_files.parquet").select("path", "content")
+        table = str(tmp_path / "table")
+        files.limit(5).select("path").write.parquet(table)
+        new = dedupe.parsed_if_new(files, "path", table, archives.parse_files)
+        plan = spark._jvm.PythonSQLUtils.explainString(new._jdf.queryExecution(), "formatted")
+        moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+        assert all("content#" not in columns for columns in moved)
+        assert new.count() == files.count() - 5
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
