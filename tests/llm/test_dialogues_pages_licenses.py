@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from baitscan.llm.chat import rotate_perspectives
-from baitscan.llm.licenses import NOTICES, find_licenses, license_notices
+from baitscan.llm.licenses import all_notices, dotted, find_licenses, license_notices
 from baitscan.llm.pages import extract_main_text, page_blocks, shared_lines
 
 # Invented chat turns.
@@ -102,15 +102,41 @@ def test_odd_markup_takes_linear_time(part):
     assert time.perf_counter() - start < 5
 
 
+def licenses_in(text: str) -> list[str]:
+    return [found["license"] for found in find_licenses(text)]
+
+
+def test_every_wording_is_found_in_every_version():
+    for name, versions, notice in all_notices():
+        for version in versions or ("",):
+            found = find_licenses(f"Some words first.\n{notice.format(version)}\nAnd some after it.")
+            assert [one["license"] for one in found] == [name.format(dotted(version))], notice
+            assert not found[0]["missing"] and not found[0]["added"]
+
+
+@pytest.mark.parametrize("title, name", [("General", "GPL"), ("Lesser General", "LGPL"), ("Affero General", "AGPL")])
+def test_gnu_licenses_are_told_apart(title, name):
+    granted = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version."
+    assert licenses_in(granted.format(title)) == [f"{name}-3.0-or-later"]
+
+
+@pytest.mark.parametrize("text, name", [
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", "CC-BY-NC-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "CC-BY-ND-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "CC-BY-SA-3.0"),
+    ("Licensed under CC BY 3.0.", "CC-BY-3.0"), ("// SPDX-License-Identifier: MIT", "MIT"), ("Licensed under the Apache License 2.0", "Apache-2.0"),
+    ("# SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0-or-later"), ("licensed under the GNU Lesser General Public License, version 2.1", "LGPL-2.1"),
+])
+def test_variants_get_their_own_name(text, name):
+    assert licenses_in(text) == licenses_in(f"{'x ' * 90}{text}\n{'y ' * 90}") == [name]
+
+
 def test_license_notices_and_their_wording(spark):
-    for name, notice in NOTICES:
-        found = find_licenses(f"Some words first.\n{notice}\nAnd some after it.")
-        assert [one["license"] for one in found] == [name] and not found[0]["missing"] and not found[0]["added"], notice
-    mit = NOTICES[5][1].replace("any person", "any lucky person").replace(" ", "\n", 3)
-    found = find_licenses("x " * 500 + mit + " " + NOTICES[0][1])
+    mit = next(notice for _, _, notice in all_notices() if notice.startswith("Permission is hereby")).replace("any person", "any lucky person").replace(" ", "\n", 3)
+    found = find_licenses("x " * 500 + mit + " Licensed under the Apache License, Version 2.0.")
     assert [(one["license"], one["added"]) for one in found] == [("MIT", ["lucky"]), ("Apache-2.0", [])]
     innocent = ["The licensed plumber came.", "She was released under bail.", "This work is licensed under the GNU General Public License, version 7.", "Released under the moon", None, ""]
-    rows = [*enumerate(innocent), (None, NOTICES[2][1]), (9, NOTICES[2][1]), (9, NOTICES[2][1])]
+    rows = [*enumerate(innocent), (None, "Released under the MIT License."), (9, "Released under the MIT License."), (9, "Released under the MIT License.")]
     frame = spark.createDataFrame([(*row, "clash") for row in rows], "doc_id long, text string, license string")
     assert sorted((str(r.doc_id), r.license) for r in license_notices(frame).collect()) == [("9", "MIT"), ("9", "MIT"), ("None", "MIT")]
     assert license_notices(frame.limit(0)).collect() == []
