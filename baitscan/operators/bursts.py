@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-GAP = "INTERVAL 24 HOURS"
+DAY_MICROS = 86_400_000_000
 
 
 def sender_days(messages: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def sender_days(messages: DataFrame) -> DataFrame:
     ``messages`` has sender, mailbox, received_at and total_score; those without a
     sender are left out.  Such sums can be added up again.
     """
-    day = F.floor(F.unix_micros("received_at") / 86_400_000_000).alias("day")
+    day = F.floor(F.unix_micros("received_at") / DAY_MICROS).alias("day")
     return (
         messages.where("sender IS NOT NULL")
         .groupBy("sender", day, "mailbox")
@@ -30,7 +30,7 @@ def bursts_of(days: DataFrame) -> DataFrame:
     """
     sums = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n_messages").alias("n_messages"), F.max("max_score").alias("max_score")]
     in_order = Window.partitionBy("sender").orderBy("day")
-    starts = F.coalesce(F.col("first") > F.lag("last").over(in_order) + F.expr(GAP), F.lit(True))
+    starts = F.coalesce(F.unix_micros("first") > F.unix_micros(F.lag("last").over(in_order)) + DAY_MICROS, F.lit(True))
     by_day = days.groupBy("sender", "day").agg(*sums).withColumn("starts", starts)
     numbered = by_day.withColumn("burst", F.count_if("starts").over(in_order))
     mailboxes = days.join(numbered.select("sender", "day", "burst"), ["sender", "day"]).select("sender", "burst", "mailbox").distinct()

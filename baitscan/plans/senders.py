@@ -69,7 +69,7 @@ def known_name_new_address(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = deliveries(spark, data_dir, columns=["mail_id", "received_at"])
     parsed = parsed.select("mail_id", "ingested_at", "received_at", first_name("sender").alias("name"), first_address("sender").alias("address"))
     messages = distinct(parsed, ["mail_id", "received_at", "name", "address"]).where("name IS NOT NULL AND address IS NOT NULL")
-    messages = stored(messages.withColumn("hour", F.date_trunc("hour", "received_at")), "named_senders")
+    messages = stored(messages.withColumn("hour", F.floor(F.unix_seconds("received_at") / 3600)), "named_senders")
 
     firsts = messages.groupBy("name", "address").agg(F.min("received_at").alias("received_at")).withColumn("new", F.lit(1))
     # One row per name and time at which messages show it, with the addresses that are new with it then.

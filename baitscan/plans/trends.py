@@ -15,7 +15,7 @@ from baitscan.plans.inbound import deliveries, distinct
 from baitscan.session import job_folder, stored
 from baitscan.sources.inbound import parsed_deliveries, read_spool, spool_path
 
-RECENT = "INTERVAL 720 HOURS"
+RECENT_SECONDS = 720 * 3600
 # Estimates from sketches of this size are off by 0.7% on average, and by 5% practically never.
 SKETCH_SIZE = 14
 
@@ -36,7 +36,7 @@ def new_lure_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = F.array_distinct(tokens(classifier_text("subject", "body_text"))).alias("terms")
     messages = stored(distinct(parsed.select("mail_id", "ingested_at", "received_at", terms), ["mail_id", "received_at", "terms"]), "message_terms")
     latest = messages.agg(F.max("received_at")).scalar()
-    dated = messages.select("terms", (F.col("received_at") > latest - F.expr(RECENT)).alias("recent"))
+    dated = messages.select("terms", (F.unix_micros("received_at") > F.unix_micros(latest) - RECENT_SECONDS * 1_000_000).alias("recent"))
     totals = dated.agg(F.count_if("recent").alias("all_recent"), F.count_if(~F.col("recent")).alias("all_earlier"))
     found = dated.select("recent", F.explode("terms").alias("term")).groupBy("term").agg(F.count_if("recent").alias("n_recent"), F.count_if(~F.col("recent")).alias("n_earlier"))
     with_totals = found.where("n_recent >= 2").join(F.broadcast(totals), F.col("all_earlier") > 0)
