@@ -31,14 +31,21 @@ HIDDEN = frozenset("title script style noscript template svg math iframe object
 # Elements that hold no part of an article.
 FRAME = frozenset("nav header footer aside form button dialog menu".split())
 FRAME_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
-# Words in a class or id that mark such parts.
+# Words in a class or id that mark such parts, if nothing but PLAIN_WORDS stands
+# beside them: a cookie-notice is one, a notice-period is not.
 FRAME_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "form header masthead menu modal nav navbar navigation newsletter notice notices overlay pager pagination popup promo recommended "
     "related replies reply share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
-# These hold the article, whatever their class says of the page.
+PLAIN_WORDS = frozenset(
+    "a and area bar bars block bottom box btn button buttons clearfix col column container content cta fixed float global group holder icon icons id inline inner "
+    "item items js left link links list lists main middle mobile module outer page panel post posts primary right row secondary section site slot small "
+    "sticky tertiary text thread title top unit ui us wrap wrapper zone".split()
+)
+# These hold the article, whatever their class says of the page; only an article can be a comment.
 WHOLE = frozenset("html body main article".split())
+COMMENTS = frozenset("comment comments reply replies".split())
 # Elements that start and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -57,14 +64,23 @@ ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop|hidden)(?:\s*=\s*("[^"]*"|'
 COPY = 0.8
 
 
+def marks_frame(value: str, words: frozenset[str] = FRAME_WORDS) -> bool:
+    """Whether one of the names in a class or id says that an element is no part of the article."""
+    for name in value.strip("\"'").split():
+        parts = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()))
+        if parts & words and parts <= words | PLAIN_WORDS:
+            return True
+    return False
+
+
 def is_frame(name: str, attributes: str) -> bool:
     if name in FRAME:
         return True
     for key, value in ATTRIBUTE.findall(attributes) if attributes else ():
-        if not key or name in WHOLE and key.lower() in ("class", "id"):
-            continue
-        words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower())
-        if key.lower() == "hidden" or not (FRAME_ROLES if key.lower() == "role" else FRAME_WORDS).isdisjoint(words):
+        key = key.lower()
+        if key == "hidden" or key == "role" and not FRAME_ROLES.isdisjoint(re.findall("[a-z]+", value.lower())):
+            return True
+        if key in ("class", "id", "itemprop") and (name not in WHOLE and marks_frame(value) or name == "article" and marks_frame(value, COMMENTS)):
             return True
     return False
 
@@ -104,7 +120,8 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool]]:
     """
     blocks: list[tuple[str, bool, bool]] = []
     text: list[str] = []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    # Open elements: name, whether frame, whether in an article, and for frame within a line the text before it.
+    stack: list[tuple[str, bool, bool, list[str] | None]] = [("", False, False, None)]
     opened: Counter = Counter()
     failed: set[int | str] = set()
     at = 0
@@ -113,9 +130,18 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool]]:
         if text:
             words = " ".join(html.unescape("".join(text)).split())
             if words:
-                blocks.append((words, *stack[-1][1:]))
+                blocks.append((words, *stack[-1][1:3]))
             text.clear()
 
+    def leave() -> str:
+        name, _, _, before = stack[-1]
+        if name in BLOCKS or before is not None:
+            end_block()
+        stack.pop()
+        opened[name] -= 1
+        text.extend(before or ())
+        return name
+
     while at < len(page):
         start = page.find("<", at)
         if start < 0:
@@ -145,20 +171,21 @@ def page_blocks(page: str) -> list[tuple[str, bool, bool]]:
         frame = not closing and is_frame(name, attributes)
         if name == "br":
             text.append(" ")
-        if name in BLOCKS or frame:
+        if name in BLOCKS:
             end_block()
         if closing:
-            if opened[name]:
-                while True:
-                    last = stack.pop()[0]
-                    opened[last] -= 1
-                    if last == name:
-                        break
-        elif name not in VOID and (name in BLOCKS or frame):
+            while opened[name] and leave() != name:
+                pass
+        elif name not in VOID and (name in BLOCKS or frame or opened[name]):
             while stack[-1][0] in UNCLOSED and name in UNCLOSED[stack[-1][0]]:
-                opened[stack.pop()[0]] -= 1
-            stack.append((name, frame or stack[-1][1], stack[-1][2] or is_main(name, attributes)))
+                leave()
+            before = text.copy() if frame and name not in BLOCKS else None
+            if before is not None:
+                text.clear()
+            stack.append((name, frame or stack[-1][1], stack[-1][2] or is_main(name, attributes), before))
             opened[name] += 1
+    while len(stack) > 1:
+        leave()
     end_block()
     return blocks
 

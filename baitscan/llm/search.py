@@ -3,8 +3,8 @@
 The vectors are cut into shards, each a KD-tree: median splits down to small
 leaves, every node with its tight bounding box.  Blocks of queries meet every
 shard.  A query visits a shard's nodes best first, by the highest inner product
-that any point of the box could have, and stops where that is below the lowest
-of the results it has so far, which it carries from shard to shard.
+that any point of the box could have, and stops where that is below its kth best
+score so far, which a task carries from shard to shard.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -24,6 +25,8 @@ from baitscan.session import stored
 SHARD_ROWS = 4096
 LEAF_ROWS = 128
 BLOCK_ROWS = 1024
+# Blocks of queries whose kth scores a task remembers.
+KNOWN_BLOCKS = 4096
 BEST = 5
 QUERY_EVERY = 50
 SCALE = 256
@@ -48,28 +51,34 @@ class Tree:
                 todo += [(2 * node, start, start + middle), (2 * node + 1, start + middle, end)]
         self.ids, self.points = ids[order], points[order]
         self.nodes = {node: i for i, node in enumerate(self.spans)}
+        self.visited = 0  # leaves, over all searches
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """The highest inner product that each query could have within each node's box."""
         low, high = np.array(list(self.low.values())), np.array(list(self.high.values()))
         return np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
 
-    def search(self, query_id: int, query: np.ndarray, bounds: np.ndarray, best: list[tuple], k: int) -> list[tuple]:
-        """``best`` with this tree's candidates: (-score, id), at most ``k`` of them."""
-        heap = [(-bounds[0], 1)]
+    def search(self, query_id: int, query: np.ndarray, bounds: np.ndarray, k: int, known: float = np.inf) -> list[tuple]:
+        """The best of this tree's candidates, at most ``k``: (-score, id).
+
+        Candidates with a -score above ``known`` are left out; it is the kth best
+        of other trees.
+        """
+        heap, best, worst = [(-bounds[0], 1)], [], known
         while heap:
             bound, node = heapq.heappop(heap)
-            if len(best) == k and bound > best[-1][0]:
+            if bound > worst:
                 break
             if 2 * node in self.nodes:
                 for child in (2 * node, 2 * node + 1):
                     heapq.heappush(heap, (-bounds[self.nodes[child]], child))
                 continue
+            self.visited += 1
             start, end = self.spans[node]
             scores = -(self.points[start:end] @ query)
-            hopeful = np.flatnonzero(scores <= best[-1][0]) if len(best) == k else range(end - start)
-            found = [(scores[i], self.ids[start + i]) for i in hopeful if self.ids[start + i] != query_id]
+            found = [(scores[i], self.ids[start + i]) for i in np.flatnonzero(scores <= worst) if self.ids[start + i] != query_id]
             best = sorted(best + found)[:k]
+            worst = min(worst, best[-1][0]) if len(best) == k else worst
         return best
 
 
@@ -123,23 +132,22 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = BEST) ->
             query, vector, score = np.array(rows, np.int64).reshape(-1, 3).T
             return pa.RecordBatch.from_arrays([pa.array(query), pa.array(vector), pa.array(score)], ["query_id", "vec_id", "score"])
 
-        current, block, best, shard = None, None, [], None
+        shard, known = None, {}
         for batch in batches:
             for row in batch.to_pylist():
-                if row["query_ids"] != current:
-                    if block:
-                        yield results(block, best)
-                    current = row["query_ids"]
-                    block = unpacked(row["query_ids"], row["query_points"], row["query_width"])
-                    best = [[] for _ in block[0]]
                 if row["shard_ids"] != shard:
                     shard = row["shard_ids"]
                     tree = Tree(*unpacked(row["shard_ids"], row["shard_points"], row["shard_width"]))
+                block = unpacked(row["query_ids"], row["query_points"], row["query_width"])
                 asked = resized(block[1], tree.points.shape[1])
-                bounds = tree.bounds(asked)
-                best = [tree.search(*one, k) for one in zip(block[0], asked, bounds, best)]
-        if block:
-            yield results(block, best)
+                key = xxhash.xxh3_128_digest(row["query_ids"] + row["query_points"])
+                worst = known.pop(key, None)
+                worst = np.full(len(asked), np.inf) if worst is None else worst
+                best = [tree.search(*one, k=k, known=limit) for *one, limit in zip(block[0], asked, tree.bounds(asked), worst)]
+                known[key] = np.minimum(worst, [found[-1][0] if len(found) == k else np.inf for found in best])
+                if len(known) > KNOWN_BLOCKS:
+                    known.pop(next(iter(known)))
+                yield results(block, best)
 
     shards = stored(packed(vectors, SHARD_ROWS, "shard"), "vector_shards")
     blocks = stored(packed(queries, BLOCK_ROWS, "query"), "query_blocks")

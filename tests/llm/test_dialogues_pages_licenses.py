@@ -89,6 +89,18 @@ def test_pages_keep_their_text_whatever_the_class_of_the_whole(start):
     assert [text for text, frame, _ in page_blocks(f"{start}<nav>Menu</nav><article class='post comments-open'><p>Words</article>") if not frame] == ["Words"]
 
 
+@pytest.mark.parametrize("markup, texts", [
+    ("<p>Hello <span class='share'>Tweet this</span> world</p>", ["Hello world"]),
+    ("<p>Hello <span class='share'>Tweet <span>this</span> now</span> wide <b>world</b></p><p>Next", ["Hello wide world", "Next"]),
+    ("<p>Hello <a class=share-button>Tweet</p><p>Next</a> one</p>", ["Hello", "Next one"]),
+    ("<article>Words<article class='comment'>me too</article> end</article>", ["Words", "end"]),
+    ("<h2 class='share-price'>Price</h2><p class='notice-period'>Period</p><p class='cookie-notice'>Cookies</p>", ["Price", "Period"]),
+    ("<div class='siteFooter x'>Foot</div><div id=related-posts>More</div><div class='comments-open'>Words</div>", ["Words"]),
+])
+def test_frame_goes_and_lines_stay_whole(markup, texts):
+    assert [text for text, frame, _ in page_blocks(markup) if not frame] == texts
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert shared_lines(list("abcbdab"), list("bdcaba")) and len(shared_lines(list("xaxbxc"), list("abc"))) == 3
     assert shared_lines(list("menu12foot"), list("menu9foot")) == {0, 1, 2, 3, 6, 7, 8, 9}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from baitscan.llm.line_dedup import document_line_dedup, drop_repeated_lines
 from baitscan.llm.mixing import mix_sources
 from baitscan.llm.quality import document_quality, good_documents, quality
-from baitscan.llm.search import top_inner_products
+from baitscan.llm.search import Tree, top_inner_products
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LETTERS = np.array(list("etaoinshrdlu"))
@@ -178,3 +178,17 @@ def test_search_equals_brute_force(spark):
     few = spark.createDataFrame([(0, [1.0]), (1, [2.0, 5.0]), (2, [])], "vec_id long, point array<double>")
     assert sorted(map(tuple, top_inner_products(few, few.where("vec_id = 0")).collect())) == [(0, 1, 1, 2), (0, 2, 2, 0)]
     assert top_inner_products(few.limit(0), few.limit(0)).collect() == []
+
+
+def test_the_kth_score_of_one_tree_spares_leaves_of_the_next():
+    rng = np.random.default_rng(8)
+    # Made-up vectors: those of the second tree score lower.
+    near, far = (Tree(np.arange(4096) + shift, np.floor(rng.normal(size=(4096, 4)) * scale), leaf_rows=32) for shift, scale in ((0, 300), (5000, 100)))
+    for query in np.floor(rng.normal(size=(20, 4)) * 100):
+        best = near.search(-1, query, near.bounds(query[None])[0], 5)
+        alone = far.search(-1, query, far.bounds(query[None])[0], 5)
+        visited = far.visited
+        after = far.search(-1, query, far.bounds(query[None])[0], 5, known=best[-1][0])
+        assert far.visited - visited < visited
+        assert sorted(best + after)[:5] == sorted(best + alone)[:5]
+        far.visited = 0
