@@ -21,7 +21,7 @@ from baitscan.operators import evaluation as E
 from baitscan.operators.comparison import difference_intervals, tuned_weights
 from baitscan.operators.sampling import seeded_sample, stratified_split as split_rows
 from baitscan.operators.scan import scan_messages, with_factor_flags, with_heuristic_intent
-from baitscan.session import job_folder, lasting_root
+from baitscan.session import job_folder, lasting_root, stored
 from baitscan.sources.labeled import (
     labeled_path,
     read_labeled_csv as read_csv,
@@ -228,33 +228,28 @@ def evaluate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def both_judgements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """label, subtype and the verdicts ``classifier`` and ``rules`` of each test row, found in one pass and stored."""
+    model, _, _ = fitted(spark, data_dir)
+    by_classifier = C.predict(model, _test_rows(spark, data_dir).select("text", "label", "subtype"))
+    judged = rules_judgement(by_classifier.select("text", "label", "subtype", F.col("predicted").alias("classifier")))
+    return stored(judged.select("label", "subtype", "classifier", F.col("predicted").alias("rules")), "judged_tests")
+
+
 def evaluate_detectors(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Classifier and rules on the test rows, overall, plus the rules per subtype; written as a table."""
-    model, _, _ = fitted(spark, data_dir)
-    tests = _test_rows(spark, data_dir).select("sample_id", "text", "label", "subtype")
-    clf = E.binary_metrics(C.predict(model, tests.select("text", "label")))
-    rules = rules_judgement(tests)
+    judged = both_judgements(spark, data_dir)
     cols = list(E.METRIC_COLUMNS)
-    table = (
-        clf.select(F.lit("classifier").alias("detector"), F.lit(None).cast("string").alias("subtype"), *cols)
-        .unionByName(
-            E.binary_metrics(rules).select(
-                F.lit("rules").alias("detector"), F.lit(None).cast("string").alias("subtype"), *cols
-            )
-        )
-        .unionByName(E.metrics_by_group(rules, "subtype").select(F.lit("rules").alias("detector"), "subtype", *cols))
-    )
+    overall = [E.binary_metrics(judged, predicted=name).select(F.lit(name).alias("detector"), F.lit(None).cast("string").alias("subtype"), *cols) for name in ("classifier", "rules")]
+    by_subtype = E.metrics_by_group(judged, "subtype", predicted="rules").select(F.lit("rules").alias("detector"), "subtype", *cols)
     out = output_path or job_folder(spark, "detector_comparison")
-    table.write.parquet(out)
+    overall[0].unionByName(overall[1]).unionByName(by_subtype).write.parquet(out)
     return spark.read.parquet(out)
 
 
 def detector_difference_intervals(spark: SparkSession, data_dir: str, seed: int = K.DEFAULT_SEED) -> DataFrame:
     """95% intervals of both detectors' metrics on the test rows, and of the differences between them."""
-    model, _, _ = fitted(spark, data_dir)
-    by_classifier = C.predict(model, _test_rows(spark, data_dir).select("text", "label")).select("text", "label", F.col("predicted").alias("classifier"))
-    judged = rules_judgement(by_classifier).withColumnRenamed("predicted", "rules")
-    return difference_intervals(judged, "classifier", "rules", seed=seed)
+    return difference_intervals(both_judgements(spark, data_dir), "classifier", "rules", seed=seed)
 
 
 def tune_factor_weights(spark: SparkSession, data_dir: str, profiles_path: str | None = None) -> DataFrame:
