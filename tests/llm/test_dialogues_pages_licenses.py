@@ -41,6 +41,22 @@ def test_every_participant_sees_the_dialogue_as_assistant(spark):
     assert rotate_perspectives(frame.limit(0)).collect() == []
 
 
+def test_messages_of_equal_turn_keep_one_order(spark):
+    # Invented chat turns.
+    turns = [(1, turn, role, f"said {i}") for turn in (2, None) for role in ("ann", "bob", None) for i in range(4)] + [(1, 2, "", "said 0"), (1, 2, "ann", "said 0")]
+
+    def orders(rows: list[tuple]) -> dict[str, list[str]]:
+        seen = defaultdict(list)
+        for row in rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).orderBy("turn", "tie").collect():
+            seen[row.perspective].append((row.perspective if row.role == "assistant" else row.name, row.text.split("\n")[1]))
+        return seen
+
+    first = orders(turns)
+    assert set(first) == {"ann", "bob", ""} and first["ann"] == first["bob"] == first[""]
+    assert sorted(map(str, first["ann"])) == sorted(str((role, f"{text}<|im_end|>")) for _, _, role, text in turns)
+    assert orders(turns[::-1]) == first
+
+
 def page(article: str, extra: str = "") -> str:
     return (
         "<html><head><title>T</title><style>p{}</style><script>var x='</p>';</script></head><body><nav><a href='/'>Home</a></nav>"
