@@ -6,6 +6,11 @@ shingles so that two documents draw the same one with a probability equal to
 their weighted Jaccard similarity.  Documents that agree on all samples of a
 band are compared exactly, and linked documents form a class.
 
+The comparison counts the words in passages that both texts have, whatever their
+weight.  Counting shingles instead would lose near copies: one changed word
+alters five shingles, and in a large group of copies the words they share are the
+commoner ones.
+
 A bucket's members first meet only its lightest one, which joins most of a group
 of copies.  Then, where a bucket still holds several classes, members of
 different classes meet.  Texts that share a long passage with very many others
@@ -37,11 +42,13 @@ from baitscan.session import stored
 
 WORDS = 5
 SIMILARITY = 0.8
-BANDS = 12
-BAND_SAMPLES = 3
-# Pairs whose samples agree less than this are not compared: a pair at 0.8 falls
-# below it once in about 40,000 times.
-LEAST_AGREEMENT = 0.5
+# Two texts that differ in scattered words, one in twelve, draw the same shingle with a
+# probability of about 0.42 and so agree on a band in 96% of cases; one in twenty, in 99.9%.
+BANDS = 18
+BAND_SAMPLES = 2
+# Pairs whose samples agree less than this are not compared: a pair with one word in
+# twelve changed falls below it once in about 200 times.
+LEAST_AGREEMENT = 0.2
 # Shingles in at least this share of documents weigh less, the more the commoner.
 # There are at most (mean shingles of a document / COMMON_SHARE) of them, however
 # large the corpus, so their table can be broadcast.
@@ -69,15 +76,15 @@ class WordHashes(dict):
         return value
 
 
-def shingles(text: str, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of a text's different shingles, ascending, and how often each occurs.
+def shingle_sequence(text: str, hashes: WordHashes) -> tuple[np.ndarray, int]:
+    """The hashes of a text's shingles in text order, and how many words each has.
 
     Words are separated by ASCII white space and compared without ASCII case.  A
     text of fewer than five words is one shingle; one without words has none.
     """
     words = text.encode().lower().split()
     if not words:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
+        return np.empty(0, np.uint64), WORDS
     values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     width = min(WORDS, len(words))
     found = values[: len(words) - width + 1].copy()
@@ -86,7 +93,17 @@ def shingles(text: str, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
         found *= MULTIPLIER
         found += values[i : len(words) - width + 1 + i]
     found ^= found >> np.uint64(29)
-    return np.unique(found, return_counts=True)
+    return found, width
+
+
+def shingles(text: str, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a text's different shingles, ascending, and how often each occurs."""
+    return np.unique(shingle_sequence(text, hashes)[0], return_counts=True)
+
+
+def words_shared(own: np.ndarray, other: np.ndarray, width: int) -> int:
+    """How many words of a text lie in shingles that the other text has, too."""
+    return int(np.count_nonzero(np.convolve(np.isin(own, other), np.ones(width, np.int64))))
 
 
 def common_shingles(texts: DataFrame, share: float = COMMON_SHARE) -> tuple[np.ndarray, np.ndarray]:
@@ -263,8 +280,12 @@ def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.mean(left == right, axis=1))
 
 
-def similar(pairs: DataFrame, texts: DataFrame, common, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose texts have a weighted Jaccard similarity of ``similarity`` or more."""
+def similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose texts share ``similarity`` or more of all their words.
+
+    Words count as shared where they lie in a shingle of both texts; their number
+    is divided by that of both texts' words, shared ones counted once.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, last = WordHashes(), (None, None)
@@ -273,13 +294,11 @@ def similar(pairs: DataFrame, texts: DataFrame, common, similarity: float) -> Da
             for left, right in zip(batch.column("left"), batch.column("right")):
                 left = left.as_py()
                 if last[0] != left:
-                    found, times = shingles(left, hashes)
-                    last = (left, (found, weights(found, times, common.value)))
-                found, times = shingles(right.as_py(), hashes)
-                (one, one_weight), (other, other_weight) = last[1], (found, weights(found, times, common.value))
-                _, i, j = np.intersect1d(one, other, assume_unique=True, return_indices=True)
-                shared = np.minimum(one_weight[i], other_weight[j]).sum()
-                keep.append(shared >= similarity * (one_weight.sum() + other_weight.sum() - shared) - 1e-9)
+                    last = (left, shingle_sequence(left, hashes))
+                (one, width), (other, other_width) = last[1], shingle_sequence(right.as_py(), hashes)
+                shared = min(words_shared(one, other, width), words_shared(other, one, other_width))
+                words = len(one) + width + len(other) + other_width - 2
+                keep.append(shared >= similarity * (words - shared) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
@@ -292,7 +311,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     """doc_id, class_id and text_key of every row of ``documents``.
 
     Rows are of one class if their texts are equal, or linked, directly or
-    through others, by similarities of ``similarity`` or more.  ``class_id`` is
+    through others, by sharing ``similarity`` or more of their words (``similar``).  ``class_id`` is
     the smallest doc_id of the class.  A null text counts as an empty one; texts
     without words are linked to equal texts only.  A row without doc_id gets the
     class of its text, null if no other row has it.  Uses only doc_id and text.
@@ -329,7 +348,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
         agreeing = stored(agreeing, "candidate_pairs")
         asked = stored(agreeing.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
         compared = stored(texts.join(asked, "doc_id").select(F.col("doc_id").alias("node"), "text"), "candidate_texts")
-        return stored(similar(agreeing, compared, common, similarity), "links")
+        return stored(similar(agreeing, compared, similarity), "links")
 
     links = linked(crowded.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
     classes = stored(connected_components(links), "classes")

@@ -29,6 +29,15 @@ def words_of(text: str) -> set:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def share_of_words(one: str, other: str) -> float:
+    """The words in five-word passages of both texts, as a share of all their words."""
+    texts = [text.encode().lower().split() for text in (one, other)]
+    passages = [[tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))] for words in texts]
+    both = set(passages[0]) & set(passages[1])
+    shared = min(len({at for i, passage in enumerate(own) if passage in both for at in range(i, i + len(passage))}) for own in passages)
+    return shared / (len(texts[0]) + len(texts[1]) - shared)
+
+
 def test_classes_link_what_all_pairs_link(spark):
     rng = np.random.default_rng(8)
     texts = []
@@ -76,6 +85,21 @@ def test_groups_of_similar_texts_among_many_with_one_long_passage(spark):
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(frame).collect()} == {i: i - i % size for i in range(len(texts))}
 
 
+def test_copies_with_scattered_changes_in_a_large_group(spark):
+    rng = np.random.default_rng(7)
+    new_words = lambda n: [f"w{i}" for i in rng.integers(0, 1 << 40, n)]
+    origin = new_words(200)
+    texts = [" ".join(origin)]
+    for _ in range(119):  # one word in 25 differs from the origin, so a fifth of the shingles
+        copy = list(origin)
+        for at in rng.choice(len(copy), 8, replace=False):
+            copy[at] = new_words(1)[0]
+        texts.append(" ".join(copy))
+    texts += [" ".join(new_words(200)) for _ in range(30)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(frame).collect()} == {i: 0 if i < 120 else i for i in range(150)}
+
+
 def test_planted_copies_of_the_table(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     got = {r.doc_id: r.class_id for r in document_classes(spark, sf001).collect()}
@@ -86,5 +110,7 @@ def test_planted_copies_of_the_table(spark, sf001):
     pairs = {pair for docs in holders.values() if len(docs) <= 40 for pair in combinations(sorted(docs), 2)}
     clear = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= 0.85 * len(sets[a] | sets[b])]
     assert clear and all(got[a] == got[b] for a, b in clear)
-    least = plain_components(texts, [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= 0.7 * len(sets[a] | sets[b])])
+    shares = {(a, b): share_of_words(texts[a], texts[b]) for a, b in pairs if len(sets[a] & sets[b]) >= 0.2 * len(sets[a] | sets[b])}
+    assert all(got[a] == got[b] for (a, b), share in shares.items() if share >= 0.95)
+    least = plain_components(texts, [pair for pair, share in shares.items() if share >= 0.8])
     assert all(least[doc_id] == least[class_id] for doc_id, class_id in got.items())
